@@ -26,7 +26,7 @@ def parse_dmy(c: Column | str) -> Column:
     day = F.substring(c, 1, 2).try_cast("int")
     month = F.substring(c, 3, 2).try_cast("int")
     year = F.substring(c, 5, 4).try_cast("int")
-    valid = (c.rlike("^[0-9]{8}$")
+    valid = (c.rlike("^[0-9]{8}\\z")
              & month.between(1, 12)
              & (year >= 1)
              & (day >= 1)

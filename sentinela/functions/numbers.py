@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z: Java's $ would also accept a trailing line break.
 # Optional sign, digits, optional point followed by digits.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Decimal text whose fraction is all zeros: a whole number.
-WHOLE_TEXT = r"^[+-]?[0-9]+(\.0+)?$"
+WHOLE_TEXT = r"^[+-]?[0-9]+(\.0+)?\z"
 # Tests a CSV reader applies when inferring types.
-INTEGER_TOKEN = r"^[+-]?[0-9]+$"
-FLOAT_TOKEN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_TOKEN = r"^[+-]?[0-9]+\z"
+FLOAT_TOKEN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -105,3 +105,13 @@ def ascii_fold(c: Column | str) -> Column:
     """NFKD-decompose and drop every non-ASCII character; punctuation stays."""
     c = F.col(c) if isinstance(c, str) else c
     return F.regexp_replace(nfkd(c), "[^\\x00-\\x7F]", "")
+
+
+# White space that surrounds values: the ASCII set that cleaning keeps.
+WHITESPACE = " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f"
+
+
+def strip_whitespace(c: Column | str) -> Column:
+    """Trim surrounding white space (not only spaces) from both ends."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.btrim(c, F.lit(WHITESPACE))
