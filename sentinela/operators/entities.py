@@ -59,8 +59,10 @@ def surrogate_keys(df: DataFrame, attributes: list[str], name: str = "id") -> Da
 
 def attach_surrogate_keys(df: DataFrame, keys: DataFrame, attributes: list[str], name: str = "id") -> DataFrame:
     """Map every row of ``df`` to its id, matching attributes NULL-safely."""
-    cond = [df[c].eqNullSafe(keys[c]) for c in attributes]
-    return df.join(keys, cond, "left").select(*[df[c] for c in df.columns], keys[name])
+    rows, ids = df.alias("_rows"), keys.alias("_ids")
+    cond = [F.col(f"_rows.{c}").eqNullSafe(F.col(f"_ids.{c}")) for c in attributes]
+    return rows.join(ids, cond, "left").select(*[F.col(f"_rows.{c}") for c in df.columns],
+                                               F.col(f"_ids.{name}"))
 
 
 def audit_relationships(tables: dict[str, DataFrame]) -> DataFrame:

@@ -118,8 +118,11 @@ def split_fields(c: Column, sep: str = "|", quote: str = '"') -> Column:
     """Split one record into its fields; quoted fields are unquoted and
     doubled quotes undone.  Records without quotes take a plain split."""
     s, q = re.escape(sep), re.escape(quote)
-    token = f"(?:^|{s})({q}[^{q}]*(?:{q}{q}[^{q}]*)*{q}|[^{s}{q}]*)"
-    raw = F.when(c.contains(quote), F.regexp_extract_all(c, F.lit(token), 1)).otherwise(F.split(c, s, -1))
+    # Every match starts with a separator (one is prepended), so no match is
+    # empty and the matcher never skips a separator after an empty field.
+    token = f"{s}({q}[^{q}]*(?:{q}{q}[^{q}]*)*{q}|[^{s}{q}]*)"
+    quoted = F.regexp_extract_all(F.concat(F.lit(sep), c), F.lit(token), 1)
+    raw = F.when(c.contains(quote), quoted).otherwise(F.split(c, s, -1))
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith(quote) & f.endswith(quote) & (F.length(f) >= 2)
