@@ -21,10 +21,12 @@ from sentinela import model
 from sentinela.functions.labels import is_severe
 from sentinela.functions.numbers import age_years
 from sentinela.plans.extract import filtered_extract
+from sentinela.plans.surveillance import age_band
 
 KEY = model.KEY
 CATEGORICAL = ["co_imuno", "ds_dose_imuno", "ds_estrategia_imuno", "ds_evento_adverso", "ds_sexo",
                "ds_gestante", "ds_tipo_atendimento", "ds_atendimento_medico", "ds_profissional_saude"]
+DERIVED = ["faixa_etaria"]
 HELD_OUT_PERCENT = 20
 
 
@@ -37,17 +39,19 @@ def risk_features(extract: DataFrame) -> DataFrame:
         is_severe("ds_encerramento_grave").cast("double").alias("rotulo"),
         (F.pmod(F.xxhash64(KEY), F.lit(100)) < HELD_OUT_PERCENT).alias("teste"),
         *[F.coalesce(F.col(c), F.lit("(ausente)")).alias(c) for c in CATEGORICAL],
+        F.coalesce(age_band(age), F.lit("(ausente)")).alias("faixa_etaria"),
         F.coalesce(age, F.lit(-1)).cast("double").alias("idade"),
         age.isNull().cast("double").alias("idade_ausente"),
         (disease.isNotNull() & (disease != "")).cast("double").alias("doenca_previa"))
 
 
-def risk_pipeline(min_frequency: int = 20) -> Pipeline:
-    """Index and one-hot the categories (rare ones pooled), then fit a
+def risk_pipeline() -> Pipeline:
+    """Index and one-hot the categories and age bands, then fit a
     regularised logistic regression."""
-    indexed = [f"{c}_idx" for c in CATEGORICAL]
-    encoded = [f"{c}_vec" for c in CATEGORICAL]
-    stages = [StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep",
+    categories = CATEGORICAL + DERIVED
+    indexed = [f"{c}_idx" for c in categories]
+    encoded = [f"{c}_vec" for c in categories]
+    stages = [StringIndexer(inputCols=categories, outputCols=indexed, handleInvalid="keep",
                             stringOrderType="frequencyDesc"),
               OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
               VectorAssembler(inputCols=[*encoded, "idade", "idade_ausente", "doenca_previa"],

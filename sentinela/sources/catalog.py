@@ -31,7 +31,7 @@ def describe_tables(spark: SparkSession, namespace: str, tables: list[str]) -> D
     """(tabela, posicao, coluna, tipo) from the catalog's metadata."""
     rows = []
     for t in tables:
-        for i, c in enumerate(spark.catalog.listColumns(t, namespace)):
+        for i, c in enumerate(spark.catalog.listColumns(f"`{namespace}`.`{t}`")):
             rows.append((t, i + 1, c.name, c.dataType.lower()))
     return spark.createDataFrame(rows, "tabela string, posicao int, coluna string, tipo string")
 
