@@ -92,7 +92,9 @@ def clean_text(c: Column | str, latin1_only: bool = False) -> Column:
     if latin1_only:
         return fast
     general = F.regexp_replace(nfkd(c), NOT_KEPT_PATTERN, "")
-    return F.when(c.rlike("[^\\x00-\\xFF]"), general).otherwise(fast)
+    # The Latin-1 pass leaves only ASCII unless the value held a character
+    # above U+00FF; equal byte and character lengths prove it is ASCII.
+    return F.when(F.octet_length(fast) == F.length(fast), fast).otherwise(general)
 
 
 def strip_punctuation(c: Column | str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sentinela import model
 from sentinela.operators.cleaning import clean_strings, drop_matching, rows_matching
+from sentinela.session import spread_if_narrow
 
 EXTRACT_TABLE = "esavi_registros"
 JUNK_TOKENS = ["BELGIUM"]
@@ -27,7 +28,7 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 def read_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw wide extract: 48 nullable text columns."""
-    return read_table(spark, source_dir, EXTRACT_TABLE)
+    return spread_if_narrow(read_table(spark, source_dir, EXTRACT_TABLE))
 
 
 def clean_extract(raw: DataFrame) -> DataFrame:

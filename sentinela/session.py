@@ -26,3 +26,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/sentinela/{purpose}/{uuid.uuid4().hex}"
+
+
+def spread_if_narrow(df):
+    """Round-robin a scan over the session's cores when it yields fewer
+    partitions than cores (a few large row groups).
+
+    CPU-heavy per-row work such as text cleaning then uses every core.  A
+    large input already has more partitions than cores and is returned as
+    is, so no shuffle is added where the data is big.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
