@@ -44,3 +44,15 @@ def monday_of(c: Column | str) -> Column:
     """The Monday on or before a date."""
     c = F.col(c) if isinstance(c, str) else c
     return F.date_trunc("week", c).cast("date")
+
+
+def parse_date(c: Column | str, fmt: str = "ddMMyyyy") -> Column:
+    """Read text as a date with a Spark datetime pattern; bad values give NULL.
+
+    ``ddMMyyyy`` takes the strict arithmetic path of ``parse_dmy``; other
+    patterns use ``try_to_date``.
+    """
+    if fmt == "ddMMyyyy":
+        return parse_dmy(c)
+    c = F.col(c) if isinstance(c, str) else c
+    return F.try_to_date(c, F.lit(fmt))

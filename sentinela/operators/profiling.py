@@ -100,3 +100,18 @@ def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> Da
     """A repeatable first look: the ``n`` smallest rows in column order, NULL first."""
     cols = order_by or df.columns
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in cols]).limit(n)
+
+
+def cast_inferred(df: DataFrame, missing_tokens: list[str] = MISSING_TOKENS) -> DataFrame:
+    """Missing-value tokens become NULL and each column takes its inferred type.
+
+    The type table has one row per column, so bringing it to the driver is
+    bounded by the schema, not the data.
+    """
+    types = {r.coluna: r.tipo for r in infer_types(df, missing_tokens).collect()}
+    out = []
+    for name in df.columns:
+        value = F.when(~F.col(name).isin(missing_tokens), F.col(name))
+        kind = types.get(name, "string")
+        out.append((value if kind == "string" else value.try_cast(kind)).alias(name))
+    return df.select(*out)

@@ -52,3 +52,13 @@ def row_counts(spark: SparkSession, tables: dict[str, str], label: str = "tabela
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def list_tables(spark: SparkSession, namespace: str) -> DataFrame:
+    """The namespace's tables, as SHOW TABLES lists them."""
+    return spark.sql(f"SHOW TABLES IN `{namespace}`")
+
+
+def read_stored(spark: SparkSession, name: str) -> DataFrame:
+    """A stored table by name."""
+    return spark.table(name)

@@ -164,3 +164,41 @@ def test_real_deliveries_match_csv_module(spark):
     got = sorted((r.remessa_id, r.nu_linha) + tuple(r[c] for c in DELIVERY_COLUMNS) for r in records.collect())
     assert got == sorted(expected)
     assert sorted((r.remessa_id, r.nu_linha) for r in quarantine.collect()) == sorted(bad)
+
+
+def test_plain_delimited_file(spark, tmp_path):
+    from sentinela.sources.files import CORRUPT, read_delimited
+    path = tmp_path / "amostra.csv"
+    path.write_bytes(SAMPLE.encode("latin-1"))
+    rows = read_delimited(spark, str(path)).collect()
+    assert [(r.a, r.b, r.c) for r in rows] == [("1", "Não", "x|y"), ("2", "l1\nl2", 'q"q'), ("3", "short", None),
+                                                ("4", "a", "b"), ("5", "NA", None)]
+    assert [r[CORRUPT] is not None for r in rows] == [False, False, True, True, False]
+
+
+def test_zipped_and_plain_give_the_same_rows(spark, tmp_path):
+    from sentinela.sources.files import read_delimited
+    path = tmp_path / "amostra.csv"
+    path.write_bytes(SAMPLE.encode("latin-1"))
+    plain = {(r.a, r.b, r.c) for r in read_delimited(spark, str(path)).where("_corrupt_record IS NULL").collect()}
+    pacotes = spark.createDataFrame([(1, "a.zip", _zip_bytes({"esavi.csv": SAMPLE.encode("latin-1")}))],
+                                    "pacote_id long, arquivo string, conteudo binary")
+    rows, _, _ = read_zipped_csv(pacotes, columns=["a", "b", "c"])
+    assert {(r.a, r.b, r.c) for r in rows.collect()} == plain
+
+
+def test_from_pandas_maps_missing_to_null(spark):
+    import numpy as np
+    import pandas as pd
+    from sentinela.sources.files import from_pandas
+    frame = pd.DataFrame({"a": ["x", None, np.nan], "b": [1.0, np.nan, 3.0]})
+    got = [tuple(r) for r in from_pandas(spark, frame, "a string, b double").collect()]
+    assert got == [("x", 1.0), (None, None), (None, 3.0)]
+
+
+def test_cast_inferred(spark):
+    from sentinela.operators.profiling import cast_inferred
+    df = spark.createDataFrame([("1", "1.5", "NA", "x"), ("NA", "2", "", "1")], "a string, b string, c string, d string")
+    out = cast_inferred(df)
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["bigint", "double", "double", "string"]
+    assert [tuple(r) for r in out.collect()] == [(1, 1.5, None, "x"), (None, 2.0, None, "1")]
