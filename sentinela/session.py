@@ -13,13 +13,18 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises if none is configured."""
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder.
+
+    When ``spark.checkpoint.dir`` is unset, a folder under the catalog's
+    warehouse (shared storage wherever tables live) is set as the checkpoint
+    folder, so jobs never fall back to a machine-local temporary folder.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise ValueError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-                         "to a shared folder for job state")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(f"{warehouse}/_sentinela_checkpoints")
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 

@@ -22,6 +22,8 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sentinela.session import checkpoint_root
+
 BLOCK_LINES = 1 << 16
 
 
@@ -66,6 +68,10 @@ def assemble_records(lines: DataFrame, file: str, line: str, text: str, quote: s
         per_parity += [F.max(F.when(starts, F.col("_l"))).over(upto).alias(f"_ms{p}"),
                        F.sum(F.when(starts & ~F.col("_blank"), 1).otherwise(0)).over(upto).alias(f"_n{p}")]
     l = l.select("*", F.lead("_pp").over(in_block).alias("_pp_next"), *per_parity)
+    # The windowed lines feed the block summary and both record branches:
+    # materialise them once instead of rescanning and reshuffling per branch.
+    checkpoint_root(lines.sparkSession)
+    l = l.checkpoint()
 
     blocks = Window.partitionBy("_f").orderBy("_b")
     before_block = blocks.rowsBetween(Window.unboundedPreceding, -1)
