@@ -42,6 +42,9 @@ def apply_latest(state: DataFrame, records: DataFrame, key: str, order: list[str
     winners = (delivered.select(key, ORDER, F.struct(*values).alias("_v"))
                .groupBy(key).agg(F.max(ORDER).alias(ORDER), F.max_by("_v", ORDER).alias("_v"))
                .select(key, ORDER, *[F.col(f"_v.{c}").alias(c) for c in values]))
-    untouched = (state.where(F.col(ORDER).isNull())
-                 .join(incoming.select(key), key, "left_anti"))
-    return untouched.unionByName(winners).select(*state.columns)
+    base = state.where(F.col(ORDER).isNull())
+    # Rows without a key can never be replaced; they bypass the join, where
+    # they would all hash to one partition however many there are.
+    keyless = base.where(F.col(key).isNull())
+    untouched = base.where(F.col(key).isNotNull()).join(incoming.select(key), key, "left_anti")
+    return keyless.unionByName(untouched).unionByName(winners).select(*state.columns)

@@ -33,9 +33,14 @@ def approx_age_quantiles(df: DataFrame, group: str = "co_imuno", accuracy: int =
         group, "n", *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(["q25", "q50", "q75"])])
 
 
-def approx_top_values(df: DataFrame, column: str, k: int = 20, tracked: int = 100_000,
+def approx_top_values(df: DataFrame, column: str, k: int = 20, tracked: int = 10_000,
                       name: str = "casos_aprox") -> DataFrame:
-    """The ``k`` most frequent non-NULL values with estimated counts, one pass."""
+    """The ``k`` most frequent non-NULL values with estimated counts, one pass.
+
+    A frequent-items sketch tracking ``tracked`` values per partition bounds
+    each count's error by about 3.5 / (tracked / 0.75 rounded up to a power
+    of two) of the rows: about 0.02% of N at the default.
+    """
     top = df.where(F.col(column).isNotNull()).agg(
         F.call_function("approx_top_k", F.col(column), F.lit(k), F.lit(tracked)).alias("_top"))
     return top.select(F.inline("_top")).select(F.col("item").alias(column), F.col("count").alias(name))
