@@ -44,10 +44,10 @@ def stored_evento(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.parquet(current_state_path(spark, state_dir)).drop(ORDER)
 
 
-def delivery_file_report(remessas: DataFrame) -> DataFrame:
+def delivery_file_report(remessas: DataFrame, parsed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Per delivery file: arrival, position in application order, well-formed
     and set-aside record counts."""
-    rows, quarantine = parse_deliveries(remessas)
+    rows, quarantine = parsed or parse_deliveries(remessas)
     good = rows.groupBy("remessa_id").agg(F.count(F.lit(1)).alias("registros"))
     bad = quarantine.groupBy("remessa_id").agg(F.count(F.lit(1)).alias("rejeitados"))
     files = delivery_files(remessas)
@@ -87,9 +87,10 @@ def resume_delivery_ingest(spark: SparkSession, base_evento: DataFrame, remessas
     if max_files is not None:
         pending = pending[:max_files]
     step = files_per_commit or max(len(pending), 1)
+    parsed = parse_deliveries(remessas)
     for start in range(0, len(pending), step):
         group = pending[start:start + step]
-        records, _ = parse_deliveries(remessas.where(F.col("remessa_id").isin(group)))
+        records = parsed[0].where(F.col("remessa_id").isin(group))
         merged = apply_latest(spark.read.parquet(current), clean_deliveries(records),
                               model.KEY, DELIVERY_ORDER)
         version += 1
@@ -98,7 +99,7 @@ def resume_delivery_ingest(spark: SparkSession, base_evento: DataFrame, remessas
         append_ledger(spark, ledger_path, [(version, path, rid, _now()) for rid in group],
                       STATE_LEDGER_SCHEMA)
         current = path
-    return delivery_file_report(remessas)
+    return delivery_file_report(remessas, parsed)
 
 
 def stored_archive_entity(spark: SparkSession, state_dir: str, name: str) -> DataFrame:

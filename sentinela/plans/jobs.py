@@ -33,14 +33,23 @@ def _full(namespace: str, table: str) -> str:
     return f"`{namespace}`.`{table}`"
 
 
-def store_entities(spark: SparkSession, filtered: DataFrame, namespace: str, fmt: str = "parquet") -> DataFrame:
-    """Store the cleaned extract once, then project the five entity tables
-    from it.  Cleaning runs once; each entity write reads only its columns."""
+def store_entities(spark: SparkSession, filtered: DataFrame, namespace: str, fmt: str = "parquet",
+                   stage: bool = False) -> DataFrame:
+    """Store the five entity tables projected from the cleaned extract.
+
+    The entities' columns are disjoint, so with column pruning each write
+    reads and cleans only its own columns: cleaning runs once per column
+    without a staged copy.  ``stage=True`` first stores the cleaned extract
+    (as ``extrato_limpo``) for inputs that are expensive to recompute, such
+    as parsed archives.
+    """
     catalog.ensure_database(spark, namespace)
-    catalog.overwrite_table(filtered, _full(namespace, CLEAN_TABLE), fmt)
-    stored = spark.table(_full(namespace, CLEAN_TABLE))
+    source = filtered
+    if stage:
+        catalog.overwrite_table(filtered, _full(namespace, CLEAN_TABLE), fmt)
+        source = spark.table(_full(namespace, CLEAN_TABLE))
     for name in model.ENTITY_NAMES:
-        catalog.overwrite_table(entity(stored, name), _full(namespace, name), fmt)
+        catalog.overwrite_table(entity(source, name), _full(namespace, name), fmt)
     return catalog.row_counts(spark, {n: _full(namespace, n) for n in model.ENTITY_NAMES})
 
 
@@ -61,7 +70,7 @@ def load_entity_tables_from_zip(spark: SparkSession, pacotes: DataFrame, namespa
                             _full(namespace, "pacotes_ilegiveis"), fmt)
     catalog.overwrite_table(rejects, _full(namespace, "registros_rejeitados"), fmt)
     extract = rows.select(*model.EXTRACT_COLUMNS)
-    return store_entities(spark, drop_junk(clean_extract(extract)), namespace, fmt)
+    return store_entities(spark, drop_junk(clean_extract(extract)), namespace, fmt, stage=True)
 
 
 def create_entity_tables(spark: SparkSession, extract: DataFrame, namespace: str,
