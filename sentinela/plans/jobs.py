@@ -1,4 +1,4 @@
-"""Batch jobs that store tables: the reference's load, typed storage,
+"""Batch jobs that store tables: the entity-table load, typed storage,
 report tables and delivery upserts.
 
 Each job writes with Spark's table API and returns a DataFrame that reads the

@@ -54,7 +54,7 @@ def annual_volume(evento: DataFrame) -> DataFrame:
 
 def _keyed_count_if(condition: Column) -> Column:
     """Rows meeting ``condition`` that have a key: NULL when no row meets it,
-    0 when every such row lacks a key (the reference's pivot-cell semantics)."""
+    0 when every such row lacks a key (the cell semantics of a pivot count)."""
     return F.sum(F.when(condition, F.col(KEY).isNotNull().cast("long")))
 
 
@@ -109,7 +109,7 @@ def pivot_count(df: DataFrame, row: str, column: str, counted: str, values: list
 
 def conduct_by_year_wide(evento: DataFrame, values: list, low: int = FIRST_YEAR,
                          high: int = LAST_YEAR) -> DataFrame:
-    """The reference's layout: one row per year, one column per course of action."""
+    """The wide layout: one row per year, one column per course of action."""
     rows = year_between(with_year(evento.select(KEY, "dt_notificacao", "ds_conduta")),
                         low=low, high=high)
     return pivot_count(rows, "ano", "ds_conduta", KEY, values)

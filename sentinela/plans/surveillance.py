@@ -1,9 +1,8 @@
 """Surveillance reports over the cleaned extract.
 
-The reference poses questions it never answers (event types, vaccines with
-most reports, severity against pre-existing disease, sex, race, diagnoses);
-these reports answer them, and add the routine views of a pharmacovigilance
-team: monthly series, per-vaccine severity, lot clusters, disproportionality,
+These reports answer the usual questions about the register (event types,
+vaccines with most reports, severity against pre-existing disease, sex, race,
+diagnoses) and add the routine views of a pharmacovigilance team: monthly series, per-vaccine severity, lot clusters, disproportionality,
 reporting delays and open investigations.
 
 Counting rules: "rows" counts extract rows (a notification has one per

@@ -1,4 +1,4 @@
-"""The yearly reports on the survey's small fixture, including pivot-cell
+"""The yearly reports on a small hand-made extract, including pivot-cell
 NULL/0 semantics and ordering."""
 
 import pytest

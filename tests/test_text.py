@@ -1,4 +1,4 @@
-"""Cleaning: the survey's cases, laws over random text, and plan shape."""
+"""Cleaning: worked cases, laws over random text, and plan shape."""
 
 import string
 
@@ -31,7 +31,7 @@ def _clean(spark, values):
     return [r.c for r in df.select(clean_text("s").alias("c")).collect()]
 
 
-def test_survey_cases(spark):
+def test_worked_cases(spark):
     got = _clean(spark, [c[0] for c in CASES])
     assert got == [c[1] for c in CASES]
 
