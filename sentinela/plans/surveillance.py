@@ -179,6 +179,25 @@ def disproportionality(extract: DataFrame, drug: str = "co_imuno", event: str =
     return out.withColumn("prr", prr)
 
 
+def prr_signals(pairs: DataFrame, min_cases: int = 3, min_prr: float = 2.0, min_chi2: float = 4.0) -> DataFrame:
+    """Screen (vaccine, event) pairs for signals with the usual criteria:
+    at least ``min_cases`` reports, PRR of at least ``min_prr`` and a
+    Yates-corrected chi-square of at least ``min_chi2``.  Adds the 95% lower
+    confidence bound of the PRR.  Input: the output of ``disproportionality``.
+    """
+    a, b, c, d = (F.col(x).cast("double") for x in "abcd")
+    n = a + b + c + d
+    chi2 = F.try_divide(n * F.pow(F.greatest(F.abs(a * d - b * c) - n / 2, F.lit(0.0)), 2),
+                        (a + b) * (c + d) * (a + c) * (b + d))
+    one = F.lit(1.0)
+    se = F.sqrt(F.try_divide(one, a) - F.try_divide(one, a + b) + F.try_divide(one, c) - F.try_divide(one, c + d))
+    lower = F.when(F.col("prr") > 0, F.exp(F.log(F.col("prr")) - 1.96 * se))
+    out = pairs.select("co_imuno", "ds_evento_adverso", "a", "prr", chi2.alias("qui_quadrado"),
+                       lower.alias("prr_ic95_inferior"))
+    signal = ((F.col("a") >= min_cases) & (F.col("prr") >= min_prr) & (F.col("qui_quadrado") >= min_chi2))
+    return out.withColumn("sinal", F.coalesce(signal, F.lit(False)))
+
+
 def interval_days(later: str, earlier: str) -> Column:
     return F.datediff(parse_dmy(later), parse_dmy(earlier))
 
@@ -321,6 +340,10 @@ def disproportionality_by_vaccine_event_query(spark: SparkSession, source_dir: s
     return disproportionality(filtered_extract(spark, source_dir))
 
 
+def prr_signals_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    return prr_signals(disproportionality(filtered_extract(spark, source_dir)))
+
+
 def onset_interval_stats_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return onset_interval_stats(filtered_extract(spark, source_dir))
 
@@ -448,6 +471,18 @@ SELECT co_imuno, ds_evento_adverso, a, CAST(dt - a AS BIGINT) AS b, CAST(et - a
   CASE WHEN et - a <> 0 AND n - dt <> 0 THEN (a / dt) / ((et - a) / (n - dt)) END::DOUBLE AS prr
 FROM t"""
 
+PRR_SIGNALS_SQL = f"""
+WITH p AS ({DISPROPORTIONALITY_BY_VACCINE_EVENT_SQL}),
+s AS (
+  SELECT co_imuno, ds_evento_adverso, a, prr,
+    CASE WHEN (a + b) * (c + d) * (a + c) * (b + d) <> 0 THEN
+      (a + b + c + d) * power(greatest(abs(a * d - b * c) - (a + b + c + d) / 2.0, 0), 2)
+      / ((a + b) * (c + d) * (a + c) * (b + d)) END::DOUBLE AS qui_quadrado,
+    CASE WHEN prr > 0 THEN exp(ln(prr) - 1.96 * sqrt(1.0 / a - 1.0 / (a + b) + 1.0 / c - 1.0 / (c + d))) END
+      AS prr_ic95_inferior
+  FROM p)
+SELECT *, coalesce(a >= 3 AND prr >= 2 AND qui_quadrado >= 4, false) AS sinal FROM s"""
+
 ONSET_INTERVAL_STATS_SQL = f"""
 SELECT co_imuno, count(*) AS n, avg(dias) AS media, quantile_cont(dias, 0.5) AS mediana,
   CAST(min(dias) AS INTEGER) AS minimo, CAST(max(dias) AS INTEGER) AS maximo
