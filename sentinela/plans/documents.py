@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sentinela.functions.text import clean_text
 from sentinela.plans.extract import read_table
+from sentinela.session import spread_if_narrow
 
 
 def fold_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -13,4 +14,4 @@ def fold_documents(documents: DataFrame, id_column: str = "doc_id", text_column:
 
 
 def fold_document_text_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return fold_documents(read_table(spark, source_dir, "documents"))
+    return fold_documents(spread_if_narrow(read_table(spark, source_dir, "documents")))

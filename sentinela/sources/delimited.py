@@ -114,8 +114,12 @@ def assemble_records(lines: DataFrame, file: str, line: str, text: str, quote: s
 
 def header_fields(lines: DataFrame, file: str, line: str, text: str, header_line: int = 1,
                   sep: str = "|", quote: str = '"') -> DataFrame:
-    """(file, _header): the parsed header of each file, from its first line."""
-    t = F.regexp_replace(F.col(text), "\r\\z", "")
+    """(file, _header): the parsed header of each file, from its first line.
+
+    A UTF-8 byte-order mark read as Latin-1 (three characters) is removed so
+    that the first column name still matches.
+    """
+    t = F.regexp_replace(F.regexp_replace(F.col(text), "\r\\z", ""), "^\u00EF\u00BB\u00BF", "")
     return lines.where(F.col(line) == header_line).select(
         F.col(file), split_fields(t, sep, quote).alias("_header"))
 
