@@ -4,8 +4,9 @@ A logistic regression over the report's vaccine, event, patient and care
 fields, trained with Spark ML (distributed gradient steps, no data on the
 driver).  Notifications are split into training and held-out sets by a hash
 of their number, so all rows of one notification fall on the same side and
-the split is the same on every run.  The result is the held-out rows with
-their predicted probability, the basis for checking calibration and ranking.
+the split is the same on every run.  The result is every keyed row with its
+side of the split and predicted probability; the held-out side is the basis
+for checking calibration and ranking.
 """
 
 from __future__ import annotations
@@ -65,12 +66,19 @@ def fit_risk_model(features: DataFrame) -> PipelineModel:
     return risk_pipeline().fit(features.where(~F.col("teste")))
 
 
+def score(fitted: PipelineModel, features: DataFrame) -> DataFrame:
+    """Every keyed row with its side of the split, observed label and
+    predicted probability of closing as severe."""
+    scored = fitted.transform(features)
+    return scored.select(KEY, F.when(F.col("teste"), "teste").otherwise("treino").alias("conjunto"),
+                         "rotulo", vector_to_array("probability")[1].alias("probabilidade_grave"))
+
+
 def score_held_out(fitted: PipelineModel, features: DataFrame) -> DataFrame:
-    scored = fitted.transform(features.where(F.col("teste")))
-    return scored.select(KEY, "rotulo",
-                         vector_to_array("probability")[1].alias("probabilidade_grave"))
+    """The held-out rows only, for evaluating the model."""
+    return score(fitted, features.where(F.col("teste")))
 
 
 def severity_risk_model_query(spark: SparkSession, source_dir: str) -> DataFrame:
     features = risk_features(filtered_extract(spark, source_dir))
-    return score_held_out(fit_risk_model(features), features)
+    return score(fit_risk_model(features), features)
