@@ -77,3 +77,16 @@ def test_junk_filters_partition_rows_and_keep_missing_keys(spark):
     assert drop_matching(df, "k", []).count() == 5
     assert rows_matching(df, "k", []).count() == 0
     assert rows_matching(df, "k", ["a.b"]).count() == 0
+
+
+def test_documents_fold_like_python(spark):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from sentinela.plans.documents import fold_document_text_query
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = pq.read_table(os.path.join(folder, "documents.parquet")).to_pandas()
+    expected = {i: clean_text_python(t) for i, t in zip(docs.doc_id, docs.text)}
+    got = {r.doc_id: r.texto for r in fold_document_text_query(spark, folder).collect()}
+    assert got == expected
