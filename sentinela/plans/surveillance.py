@@ -179,6 +179,36 @@ def disproportionality(extract: DataFrame, drug: str = "co_imuno", event: str =
     return out.withColumn("prr", prr)
 
 
+def lot_disproportionality(extract: DataFrame) -> DataFrame:
+    """PRR of each event type for each lot against the other lots of the same
+    vaccine, so a lot with an unusual mix of events stands out.
+
+    a: rows of the lot with the event; b: rows of the lot with other events;
+    c: rows of the vaccine's other lots with the event; d: the rest of the
+    vaccine's rows.  Lots are trimmed and upper-cased as in lot_signal_counts.
+    Totals are windows over the (vaccine, lot, event) aggregate, whose size is
+    bounded by distinct lots and events, not by rows.
+    """
+    lot = F.upper(strip_whitespace("ds_lote_imuno"))
+    rows = (extract.where(F.col("co_imuno").isNotNull() & F.col("ds_evento_adverso").isNotNull())
+            .select("co_imuno", lot.alias("lote"), "ds_evento_adverso")
+            .where(F.col("lote").isNotNull() & (F.col("lote") != "")))
+    cells = rows.groupBy("co_imuno", "lote", "ds_evento_adverso").agg(F.count(F.lit(1)).alias("a"))
+    lot_total = F.sum("a").over(Window.partitionBy("co_imuno", "lote"))
+    event_total = F.sum("a").over(Window.partitionBy("co_imuno", "ds_evento_adverso"))
+    vaccine_total = F.sum("a").over(Window.partitionBy("co_imuno"))
+    t = cells.select("co_imuno", "lote", "ds_evento_adverso", "a", lot_total.alias("_lt"),
+                     event_total.alias("_et"), vaccine_total.alias("_vt"))
+    b = F.col("_lt") - F.col("a")
+    c = F.col("_et") - F.col("a")
+    d = F.col("_vt") - F.col("_lt") - c
+    out = t.select("co_imuno", "lote", "ds_evento_adverso", "a", b.alias("b"), c.alias("c"), d.alias("d"))
+    rate_in = F.col("a").cast("double") / (F.col("a") + F.col("b"))
+    rate_out = F.try_divide(F.col("c").cast("double"), (F.col("c") + F.col("d")).cast("double"))
+    prr = F.when((F.col("c") != 0) & ((F.col("c") + F.col("d")) != 0), F.try_divide(rate_in, rate_out))
+    return out.withColumn("prr", prr)
+
+
 def prr_signals(pairs: DataFrame, min_cases: int = 3, min_prr: float = 2.0, min_chi2: float = 4.0) -> DataFrame:
     """Screen (vaccine, event) pairs for signals with the usual criteria:
     at least ``min_cases`` reports, PRR of at least ``min_prr`` and a
@@ -340,6 +370,10 @@ def disproportionality_by_vaccine_event_query(spark: SparkSession, source_dir: s
     return disproportionality(filtered_extract(spark, source_dir))
 
 
+def lot_disproportionality_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lot_disproportionality(filtered_extract(spark, source_dir))
+
+
 def prr_signals_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return prr_signals(disproportionality(filtered_extract(spark, source_dir)))
 
@@ -471,6 +505,19 @@ SELECT co_imuno, ds_evento_adverso, a, CAST(dt - a AS BIGINT) AS b, CAST(et - a
   CASE WHEN et - a <> 0 AND n - dt <> 0 THEN (a / dt) / ((et - a) / (n - dt)) END::DOUBLE AS prr
 FROM t"""
 
+LOT_DISPROPORTIONALITY_SQL = f"""
+WITH r AS (SELECT co_imuno, upper(trim(ds_lote_imuno, {_WS})) AS lote, ds_evento_adverso FROM {_B}
+           WHERE co_imuno IS NOT NULL AND ds_evento_adverso IS NOT NULL),
+p AS (SELECT co_imuno, lote, ds_evento_adverso, count(*) AS a FROM r WHERE lote IS NOT NULL AND lote <> ''
+      GROUP BY 1, 2, 3),
+t AS (SELECT *, sum(a) OVER (PARTITION BY co_imuno, lote) AS lt,
+             sum(a) OVER (PARTITION BY co_imuno, ds_evento_adverso) AS et,
+             sum(a) OVER (PARTITION BY co_imuno) AS vt FROM p)
+SELECT co_imuno, lote, ds_evento_adverso, a, CAST(lt - a AS BIGINT) AS b, CAST(et - a AS BIGINT) AS c,
+  CAST(vt - lt - (et - a) AS BIGINT) AS d,
+  CASE WHEN et - a <> 0 AND vt - lt <> 0 THEN (a / lt) / ((et - a) / (vt - lt)) END::DOUBLE AS prr
+FROM t"""
+
 PRR_SIGNALS_SQL = f"""
 WITH p AS ({DISPROPORTIONALITY_BY_VACCINE_EVENT_SQL}),
 s AS (
