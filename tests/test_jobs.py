@@ -153,3 +153,12 @@ def test_hidden_order_column_is_not_exposed(spark, small):
     base = entity(drop_junk(clean_extract(read_extract(spark, small))), "evento")
     incremental.resume_delivery_ingest(spark, base, read_table(spark, small, "esavi_remessas"), state, max_files=0)
     assert ORDER not in incremental.stored_evento(spark, state).columns
+
+
+def test_command_line_report(spark, small, tmp_path):
+    from sentinela import cli
+    out = tmp_path / "volume"
+    cli.main(["report", "annual_volume", "--source", small, "--out", str(out)])
+    stored = {r.ano: r.volume_casos for r in spark.read.parquet(str(out)).collect()}
+    evento = entity(drop_junk(clean_extract(read_extract(spark, small))), "evento")
+    assert stored == {r.ano: r.volume_casos for r in reports.annual_volume(evento).collect()}
