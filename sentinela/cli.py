@@ -1,6 +1,6 @@
 """Command-line runner for the main jobs, for use with spark-submit.
 
-    spark-submit --py-files sentinela.zip -m sentinela.cli load-extract --source /data/esavi --namespace esavi
+    spark-submit --py-files sentinela.zip sentinela/cli.py load-extract --source /data/esavi --namespace esavi
     python -m sentinela.cli report annual_volume --source /data/esavi --out /data/reports/annual_volume
 
 The folder given as ``--source`` holds the tables as ``<name>.parquet``.
