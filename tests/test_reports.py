@@ -66,3 +66,13 @@ def test_pivot_names_collide_ignoring_case():
 def test_key_null_check_on_empty(spark):
     df = spark.createDataFrame([], "nu_notificacao string")
     assert tuple(reports.key_null_check(df).collect()[0]) == (False, 0, 0)
+
+
+@pytest.mark.parametrize("name", ["annual_volume", "severity_by_year", "severe_share_by_year", "conduct_by_year"])
+def test_each_report_scans_the_extract_once(spark, name):
+    import os
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    df = getattr(reports, f"{name}_query")(spark, folder)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    assert "ReadSchema: struct<nu_notificacao:string,dt_notificacao:string" in plan
