@@ -73,15 +73,20 @@ def describe_text(df: DataFrame) -> DataFrame:
                       F.col("top.v").alias("topo"), (-F.col("top.neg")).alias("freq"))
 
 
-def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
+def describe_numeric(df: DataFrame, columns: list[str], approximate: bool = False,
+                     accuracy: int = 10_000) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max of the
     decimal values of text columns.
 
-    ``percentile`` keeps one counter per distinct value, so its memory grows
-    with the number of distinct values, not with rows.
+    Exact ``percentile`` keeps one counter per distinct value, so its memory
+    grows with the number of distinct values, not with rows (ages and day
+    counts have few).  ``approximate=True`` uses a fixed-size quantile sketch
+    instead, for columns with unbounded distinct values; its quartiles are
+    observed values within 1/``accuracy`` of the exact rank.
     """
     cells = _unpivot(df, columns, value=decimal_value)
-    q = F.percentile("valor", [0.25, 0.5, 0.75])
+    q = (F.percentile_approx("valor", [0.25, 0.5, 0.75], accuracy) if approximate
+         else F.percentile("valor", [0.25, 0.5, 0.75]))
     stats = cells.groupBy("coluna").agg(
         F.count("valor").alias("contagem"), F.avg("valor").alias("media"),
         F.stddev_samp("valor").alias("desvio"), F.min("valor").alias("minimo"),

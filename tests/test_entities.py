@@ -53,3 +53,12 @@ def test_audit_counts(spark):
     rows = {r.tabela: tuple(r)[1:] for r in audit_relationships({"evento": evento, "paciente": paciente}).collect()}
     assert rows["evento"] == (4, 1, 2, 1, 0, 0, None)
     assert rows["paciente"] == (4, 1, 2, 1, 1, 1, 1)
+
+
+def test_describe_numeric_approximate_is_close(spark):
+    df = spark.range(0, 1000).select((F.col("id") % 97).cast("string").alias("n"))
+    exact = describe_numeric(df, ["n"]).collect()[0]
+    approx = describe_numeric(df, ["n"], approximate=True).collect()[0]
+    assert approx.contagem == exact.contagem == 1000
+    for q in ["q25", "q50", "q75"]:
+        assert abs(approx[q] - exact[q]) <= 1
