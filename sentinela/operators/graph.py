@@ -7,7 +7,7 @@ duplicate detection removes nearly all of the graph.  Labels then propagate
 as minimum key through the bipartite graph (key -> attribute -> key), with a
 pointer-jumping step that lets labels skip ahead along chains, until no label
 changes.  Each round is a few aggregations and joins; links are never
-expanded into all pairs of keys sharing a value, and labels are checkpointed
+expanded into all pairs of keys sharing a value, and labels are written out
 every round so lineage stays short and a lost executor recomputes one round.
 """
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sentinela.session import checkpoint_root
+from sentinela.session import materialize
 
 
 def connected_components(pairs: DataFrame, node: str, attribute: str, max_rounds: int = 100,
@@ -27,18 +27,17 @@ def connected_components(pairs: DataFrame, node: str, attribute: str, max_rounds
     ``include_isolated`` is false: then only nodes linked to another node
     appear, all of them in components of two or more.
     """
-    checkpoint_root(pairs.sparkSession)
     links = pairs.select(F.col(node).alias("n"), F.col(attribute).alias("a")).distinct()
     shared = links.groupBy("a").agg(F.count(F.lit(1)).alias("_deg")).where(F.col("_deg") >= 2).select("a")
-    edges = links.join(shared, "a", "left_semi").checkpoint()
+    edges = materialize(links.join(shared, "a", "left_semi"), "componentes")
     by_attr = edges.groupBy("a").agg(F.min("n").alias("c"))
     labels = None
     for _ in range(max_rounds):
         spread = edges.join(by_attr, "a").groupBy("n").agg(F.min("c").alias("c"))
         hop = (spread.alias("x").join(spread.alias("y"), F.col("x.c") == F.col("y.n"), "left")
                .select(F.col("x.n").alias("n"),
-                       F.least(F.col("x.c"), F.coalesce(F.col("y.c"), F.col("x.c"))).alias("c"))
-               .checkpoint())
+                       F.least(F.col("x.c"), F.coalesce(F.col("y.c"), F.col("x.c"))).alias("c")))
+        hop = materialize(hop, "componentes")
         done = labels is not None and hop.join(labels.withColumnRenamed("c", "_old"), "n") \
             .where(F.col("c") != F.col("_old")).limit(1).isEmpty()
         labels = hop

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sentinela.session import materialize
+
 ORDER = "_ordem_entrega"
 
 
@@ -37,7 +39,9 @@ def apply_latest(state: DataFrame, records: DataFrame, key: str, order: list[str
     ordering column).  Every row of a delivered key is replaced by the one
     winning row; other rows, NULL keys included, stay as they are."""
     values = [c for c in state.columns if c not in (key, ORDER)]
-    incoming = latest_per_key(records, key, order, values)
+    # One row per delivered key, read twice below (winners and the keys whose
+    # stored rows are replaced): materialise it once.
+    incoming = materialize(latest_per_key(records, key, order, values), "entregas-vencedoras")
     delivered = state.where(F.col(ORDER).isNotNull()).unionByName(incoming)
     winners = (delivered.select(key, ORDER, F.struct(*values).alias("_v"))
                .groupBy(key).agg(F.max(ORDER).alias(ORDER), F.max_by("_v", ORDER).alias("_v"))

@@ -45,3 +45,23 @@ def spread_if_narrow(df):
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def materialize(df, purpose: str):
+    """Compute ``df`` once and cut its lineage at the session's checkpoint folder.
+
+    An eager reliable ``checkpoint()`` alone computes its input twice (once to
+    count, once to write the files); persisting first lets the write read the
+    cached blocks, and the cache is released once the files exist.  A lost
+    executor then recomputes nothing upstream of this point.  ``purpose``
+    names the step for logs.
+    """
+    from pyspark import StorageLevel
+    checkpoint_root(df.sparkSession)
+    df.sparkSession.sparkContext.setJobDescription(f"sentinela: {purpose}")
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+        df.sparkSession.sparkContext.setJobDescription(None)

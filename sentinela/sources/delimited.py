@@ -22,7 +22,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sentinela.session import checkpoint_root
+from sentinela.session import materialize
 
 BLOCK_LINES = 1 << 16
 
@@ -70,8 +70,7 @@ def assemble_records(lines: DataFrame, file: str, line: str, text: str, quote: s
     l = l.select("*", F.lead("_pp").over(in_block).alias("_pp_next"), *per_parity)
     # The windowed lines feed the block summary and both record branches:
     # materialise them once instead of rescanning and reshuffling per branch.
-    checkpoint_root(lines.sparkSession)
-    l = l.checkpoint()
+    l = materialize(l, "linhas")
 
     blocks = Window.partitionBy("_f").orderBy("_b")
     before_block = blocks.rowsBetween(Window.unboundedPreceding, -1)
