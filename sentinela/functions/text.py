@@ -91,10 +91,13 @@ def clean_text(c: Column | str, latin1_only: bool = False) -> Column:
     fast = _latin1_clean(c)
     if latin1_only:
         return fast
-    general = F.regexp_replace(nfkd(c), NOT_KEPT_PATTERN, "")
+    decomposed = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"),
+                                 c, F.lit(True))
+    general = F.regexp_replace(decomposed, NOT_KEPT_PATTERN, "")
     # The Latin-1 pass leaves only ASCII unless the value held a character
     # above U+00FF; equal byte and character lengths prove it is ASCII.
-    return F.when(F.octet_length(fast) == F.length(fast), fast).otherwise(general)
+    # NULL takes the first branch, so the decomposition never sees NULL.
+    return F.when(c.isNull() | (F.octet_length(fast) == F.length(fast)), fast).otherwise(general)
 
 
 def strip_punctuation(c: Column | str) -> Column:
