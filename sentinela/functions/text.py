@@ -8,10 +8,10 @@ U+001C to U+001F.  Nothing is trimmed and case is kept.
 
 Cleaning acts on each code point independently, so Latin-1 text (the extract
 promises no more) is cleaned by one ``translate`` that folds and deletes in a
-single pass, plus three ``replace`` calls for the fractions that expand to two
-digits; the table is generated here by ``unicodedata``.  ``translate`` is
+single pass; the table is generated here by ``unicodedata``.  ``translate`` is
 about three times cheaper than a deleting ``regexp_replace`` on long text.  Values holding any
-character above U+00FF take the general path: ICU's NFKD decomposition
+character above U+00FF, or one of the three fractions that expand to two
+digits, take the general path: ICU's NFKD decomposition
 (shipped with Spark) through ``reflect``.  Both stay inside the JVM; no Python
 worker is involved.
 """
@@ -69,9 +69,10 @@ def _latin1_fold_table() -> tuple[str, str, dict[str, str]]:
 LATIN1_SOURCE, LATIN1_TARGET, LATIN1_EXPANSIONS = _latin1_fold_table()
 
 
-def _latin1_clean(c: Column) -> Column:
-    for ch, out in LATIN1_EXPANSIONS.items():
-        c = F.replace(c, F.lit(ch), F.lit(out))
+def _latin1_clean(c: Column, expand: bool = True) -> Column:
+    if expand:
+        for ch, out in LATIN1_EXPANSIONS.items():
+            c = F.replace(c, F.lit(ch), F.lit(out))
     return F.translate(c, LATIN1_SOURCE, LATIN1_TARGET)
 
 
@@ -88,9 +89,11 @@ def clean_text(c: Column | str, latin1_only: bool = False) -> Column:
     only when the input is known to be Latin-1.
     """
     c = F.col(c) if isinstance(c, str) else c
-    fast = _latin1_clean(c)
     if latin1_only:
-        return fast
+        return _latin1_clean(c)
+    # The three fractions that expand to two digits are not in the translate
+    # table, so they survive it as non-ASCII and take the general path.
+    fast = _latin1_clean(c, expand=False)
     decomposed = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"),
                                  c, F.lit(True))
     general = F.regexp_replace(decomposed, NOT_KEPT_PATTERN, "")
