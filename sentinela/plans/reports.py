@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from sentinela import model
 from sentinela.functions.dates import parse_dmy, year_of
@@ -21,8 +22,30 @@ KEY = model.KEY
 FIRST_YEAR, LAST_YEAR = 2021, 2024
 
 
+def notification_year(df: DataFrame, date_column: str = "dt_notificacao") -> Column:
+    """The notification year of each row, from whatever the table holds.
+
+    A stored ``ano`` column (the year-partitioned table) is used as is, so a
+    filter on the year prunes partitions; a date column gives its year; text
+    is read as ``ddMMyyyy``.
+    """
+    if "ano" in df.columns:
+        return F.col("ano")
+    if isinstance(df.schema[date_column].dataType, DateType):
+        return year_of(date_column)
+    return year_of(parse_dmy(date_column))
+
+
 def with_year(df: DataFrame, date_column: str = "dt_notificacao", name: str = "ano") -> DataFrame:
-    return df.withColumn(name, year_of(parse_dmy(date_column)))
+    return df.withColumn(name, notification_year(df, date_column))
+
+
+def _dated(evento: DataFrame, *columns: str) -> DataFrame:
+    """The given columns plus ``ano``, keeping a stored year column if any."""
+    keep = [c for c in columns if c in evento.columns]
+    if "ano" in evento.columns:
+        return evento.select(*keep, "ano")
+    return with_year(evento.select(*keep, "dt_notificacao")).drop("dt_notificacao")
 
 
 def parse_notification_dates(df: DataFrame) -> DataFrame:
@@ -48,7 +71,7 @@ def year_between(df: DataFrame, column: str = "ano", low: int = FIRST_YEAR,
 
 def annual_volume(evento: DataFrame) -> DataFrame:
     """Rows per notification year, all years, NULL year last."""
-    years = evento.select(year_of(parse_dmy("dt_notificacao")).alias("ano"))
+    years = _dated(evento)
     return count_by(years, ["ano"], "volume_casos").orderBy(F.col("ano").desc_nulls_last())
 
 
@@ -60,8 +83,7 @@ def _keyed_count_if(condition: Column) -> Column:
 
 def severity_by_year(evento: DataFrame, low: int = FIRST_YEAR, high: int = LAST_YEAR) -> DataFrame:
     label = severity_label("ds_encerramento_grave")
-    rows = year_between(with_year(evento.select(KEY, "dt_notificacao", "ds_encerramento_grave")),
-                        low=low, high=high)
+    rows = year_between(_dated(evento, KEY, "ds_encerramento_grave"), low=low, high=high)
     return (rows.groupBy("ano")
             .agg(_keyed_count_if(label == SEVERE).alias("grave"),
                  _keyed_count_if(label == NOT_SEVERE).alias("nao_grave"))
@@ -76,8 +98,7 @@ def severe_share_by_year(evento: DataFrame, low: int = FIRST_YEAR, high: int = L
 
 def conduct_by_year(evento: DataFrame, low: int = FIRST_YEAR, high: int = LAST_YEAR) -> DataFrame:
     """Keyed rows per (year, course of action): the year-by-action table in long form."""
-    rows = year_between(with_year(evento.select(KEY, "dt_notificacao", "ds_conduta")),
-                        low=low, high=high)
+    rows = year_between(_dated(evento, KEY, "ds_conduta"), low=low, high=high)
     return (rows.groupBy("ano", "ds_conduta").agg(F.count(KEY).alias("casos"))
             .orderBy(F.col("ano").desc(), F.col("ds_conduta").asc_nulls_first()))
 
@@ -110,8 +131,7 @@ def pivot_count(df: DataFrame, row: str, column: str, counted: str, values: list
 def conduct_by_year_wide(evento: DataFrame, values: list, low: int = FIRST_YEAR,
                          high: int = LAST_YEAR) -> DataFrame:
     """The wide layout: one row per year, one column per course of action."""
-    rows = year_between(with_year(evento.select(KEY, "dt_notificacao", "ds_conduta")),
-                        low=low, high=high)
+    rows = year_between(_dated(evento, KEY, "ds_conduta"), low=low, high=high)
     return pivot_count(rows, "ano", "ds_conduta", KEY, values)
 
 

@@ -162,3 +162,17 @@ def test_command_line_report(spark, small, tmp_path):
     stored = {r.ano: r.volume_casos for r in spark.read.parquet(str(out)).collect()}
     evento = entity(drop_junk(clean_extract(read_extract(spark, small))), "evento")
     assert stored == {r.ano: r.volume_casos for r in reports.annual_volume(evento).collect()}
+
+
+def test_reports_read_the_year_partitioned_table(spark, small, namespace):
+    evento = entity(drop_junk(clean_extract(read_extract(spark, small))), "evento")
+    table = f"{namespace}.evento_por_ano"
+    jobs.store_evento_by_year(spark, evento, table).collect()
+    stored = spark.table(table)
+    for name in ["annual_volume", "severity_by_year", "severe_share_by_year", "conduct_by_year"]:
+        build = getattr(reports, name)
+        assert _multiset(build(stored)) == _multiset(build(evento))
+    plan = reports.severity_by_year(stored)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ano" in plan and "(ano#" in plan
+    typed = stored.drop("ano")
+    assert _multiset(reports.annual_volume(typed)) == _multiset(reports.annual_volume(evento))
