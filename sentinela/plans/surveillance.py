@@ -38,10 +38,10 @@ def _keys_where(condition: Column) -> Column:
 def share_of_total(counts: DataFrame, count_column: str, name: str = "percentual") -> DataFrame:
     """Add each row's percentage of the column total.
 
-    Applied to an aggregate with one row per category, so the un-partitioned
-    window sees only the categories, never the underlying rows.
+    The total is a scalar subquery: computed once with partial sums and used
+    as a value, so no step gathers the categories into one partition.
     """
-    total = F.sum(count_column).over(Window.partitionBy())
+    total = counts.agg(F.sum(count_column)).scalar()
     return counts.withColumn(name, percent_share(count_column, total))
 
 
@@ -161,13 +161,14 @@ def disproportionality(extract: DataFrame, drug: str = "co_imuno", event: str =
 
     a: rows with both; b: rows of the vaccine with other events; c: rows of
     other vaccines with the event; d: all other rows.  Counts are built from
-    the pair aggregate, whose size is bounded by the number of distinct pairs.
+    the pair aggregate: per-vaccine and per-event totals are windows partitioned
+    by vaccine and by event, and the grand total is a scalar subquery.
     """
     pairs = (extract.where(F.col(drug).isNotNull() & F.col(event).isNotNull())
              .groupBy(drug, event).agg(F.count(F.lit(1)).alias("a")))
     drug_total = F.sum("a").over(Window.partitionBy(drug))
     event_total = F.sum("a").over(Window.partitionBy(event))
-    total = F.sum("a").over(Window.partitionBy())
+    total = pairs.agg(F.sum("a")).scalar()
     t = pairs.select(drug, event, "a", drug_total.alias("_dt"), event_total.alias("_et"), total.alias("_n"))
     b = F.col("_dt") - F.col("a")
     c = F.col("_et") - F.col("a")
