@@ -6,14 +6,14 @@ underscore or white space.  White space is the ASCII set that Python's ``\\s``
 matches: space, tab, line feed, vertical tab, form feed, carriage return and
 U+001C to U+001F.  Nothing is trimmed and case is kept.
 
-Cleaning acts on each code point independently, so Latin-1 text (the extract
-promises no more) is cleaned by one ``translate`` that folds and deletes in a
-single pass; the table is generated here by ``unicodedata``.  ``translate`` is
-about three times cheaper than a deleting ``regexp_replace`` on long text.  Values holding any
-character above U+00FF, or one of the three fractions that expand to two
-digits, take the general path: ICU's NFKD decomposition
-(shipped with Spark) through ``reflect``.  Both stay inside the JVM; no Python
-worker is involved.
+Cleaning acts on each code point independently, so Latin-1 text (all the
+register's extracts hold) is cleaned by one ``translate`` that folds and
+deletes in a single pass, from a table generated here by ``unicodedata``;
+``translate`` is about three times cheaper than a deleting ``regexp_replace``
+on long text.  Values holding a character above U+00FF, or one of the three
+fractions that expand to two digits, take the general path: ICU's NFKD
+decomposition (shipped with Spark) through ``reflect``.  Both paths stay in
+the JVM; no Python worker is involved.
 """
 
 from __future__ import annotations
@@ -76,10 +76,15 @@ def _latin1_clean(c: Column, expand: bool = True) -> Column:
     return F.translate(c, LATIN1_SOURCE, LATIN1_TARGET)
 
 
+def _decompose(c: Column) -> Column:
+    """ICU's NFKD decomposition; the caller keeps NULL away from it."""
+    return F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"),
+                           c, F.lit(True))
+
+
 def nfkd(c: Column) -> Column:
     """Unicode NFKD decomposition (ICU, JVM-side); NULL stays NULL."""
-    return F.when(c.isNotNull(), F.call_function(
-        "reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), c, F.lit(True)))
+    return F.when(c.isNotNull(), _decompose(c))
 
 
 def clean_text(c: Column | str, latin1_only: bool = False) -> Column:
@@ -94,9 +99,7 @@ def clean_text(c: Column | str, latin1_only: bool = False) -> Column:
     # The three fractions that expand to two digits are not in the translate
     # table, so they survive it as non-ASCII and take the general path.
     fast = _latin1_clean(c, expand=False)
-    decomposed = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"),
-                                 c, F.lit(True))
-    general = F.regexp_replace(decomposed, NOT_KEPT_PATTERN, "")
+    general = F.regexp_replace(_decompose(c), NOT_KEPT_PATTERN, "")
     # The Latin-1 pass leaves only ASCII unless the value held a character
     # above U+00FF; equal byte and character lengths prove it is ASCII.
     # NULL takes the first branch, so the decomposition never sees NULL.
