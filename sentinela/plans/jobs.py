@@ -34,29 +34,31 @@ def _full(namespace: str, table: str) -> str:
 
 
 def store_entities(spark: SparkSession, filtered: DataFrame, namespace: str, fmt: str = "parquet",
-                   stage: bool = False) -> DataFrame:
+                   stage: bool = False, buckets: int | None = None) -> DataFrame:
     """Store the five entity tables projected from the cleaned extract.
 
     The entities' columns are disjoint, so with column pruning each write
     reads and cleans only its own columns: cleaning runs once per column
     without a staged copy.  ``stage=True`` first stores the cleaned extract
     (as ``extrato_limpo``) for inputs that are expensive to recompute, such
-    as parsed archives.
+    as parsed archives.  ``buckets`` stores every entity bucketed by the
+    notification number, for shuffle-free joins between entities.
     """
     catalog.ensure_database(spark, namespace)
     source = filtered
     if stage:
         catalog.overwrite_table(filtered, _full(namespace, CLEAN_TABLE), fmt)
         source = spark.table(_full(namespace, CLEAN_TABLE))
+    bucket_by = (buckets, [model.KEY]) if buckets else None
     for name in model.ENTITY_NAMES:
-        catalog.overwrite_table(entity(source, name), _full(namespace, name), fmt)
+        catalog.overwrite_table(entity(source, name), _full(namespace, name), fmt, bucket_by=bucket_by)
     return catalog.row_counts(spark, {n: _full(namespace, n) for n in model.ENTITY_NAMES})
 
 
 def load_entity_tables(spark: SparkSession, extract: DataFrame, namespace: str = DEFAULT_NAMESPACE,
-                       fmt: str = "parquet") -> DataFrame:
+                       fmt: str = "parquet", buckets: int | None = None) -> DataFrame:
     """Clean, drop junk keys, split into the five entity tables and store them."""
-    return store_entities(spark, drop_junk(clean_extract(extract)), namespace, fmt)
+    return store_entities(spark, drop_junk(clean_extract(extract)), namespace, fmt, buckets=buckets)
 
 
 def load_entity_tables_from_zip(spark: SparkSession, pacotes: DataFrame, namespace: str = DEFAULT_NAMESPACE,

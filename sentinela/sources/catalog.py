@@ -36,11 +36,21 @@ def describe_tables(spark: SparkSession, namespace: str, tables: list[str]) -> D
     return spark.createDataFrame(rows, "tabela string, posicao int, coluna string, tipo string")
 
 
-def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Replace a managed table's rows and schema."""
+def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+                    bucket_by: tuple[int, list[str]] | None = None) -> None:
+    """Replace a managed table's rows and schema.
+
+    ``bucket_by=(n, columns)`` stores the rows hashed into ``n`` buckets and
+    sorted by ``columns``, so later joins and aggregations on those columns
+    between tables bucketed alike need no shuffle.  Every row of one key lands
+    in one bucket, so use it only for keys without heavy repeats.
+    """
     writer = df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        buckets, columns = bucket_by
+        writer = writer.bucketBy(buckets, *columns).sortBy(*columns)
     writer.saveAsTable(name)
 
 

@@ -176,3 +176,22 @@ def test_reports_read_the_year_partitioned_table(spark, small, namespace):
     assert "PartitionFilters: [isnotnull(ano" in plan and "(ano#" in plan
     typed = stored.drop("ano")
     assert _multiset(reports.annual_volume(typed)) == _multiset(reports.annual_volume(evento))
+
+
+def test_bucketed_entities_join_without_a_shuffle(spark, small, namespace):
+    from sentinela.plans import surveillance
+    raw = read_extract(spark, small)
+    jobs.load_entity_tables(spark, raw, namespace, buckets=8)
+    evento, paciente = spark.table(f"{namespace}.evento"), spark.table(f"{namespace}.paciente")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = evento.join(paciente, "nu_notificacao")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    filtered = drop_junk(clean_extract(raw))
+    got = surveillance.severe_by_preexisting(evento, paciente)
+    expected = surveillance.severe_by_preexisting(entity(filtered, "evento"), entity(filtered, "paciente"))
+    assert _multiset(got) == _multiset(expected)
