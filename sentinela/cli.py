@@ -35,6 +35,8 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--source", required=name != "refresh-reports")
         p.add_argument("--namespace", required=True)
         p.add_argument("--format", default="parquet")
+        if name == "load-extract":
+            p.add_argument("--buckets", type=int, help="bucket the entity tables by notification number")
     for name in ("ingest-deliveries", "ingest-archives"):
         p = sub.add_parser(name)
         p.add_argument("--source", required=True)
@@ -48,7 +50,8 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.getOrCreate()
     if args.command == "load-extract":
-        result = jobs.load_entity_tables(spark, extract.read_extract(spark, args.source), args.namespace, args.format)
+        result = jobs.load_entity_tables(spark, extract.read_extract(spark, args.source), args.namespace, args.format,
+                                         buckets=args.buckets)
     elif args.command == "load-archives":
         pacotes = extract.read_table(spark, args.source, "esavi_pacotes")
         result = jobs.load_entity_tables_from_zip(spark, pacotes, args.namespace, args.format)
