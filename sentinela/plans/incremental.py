@@ -10,10 +10,11 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela import model
+from sentinela.operators.entities import dense_ids
 from sentinela.operators.merge import ORDER, apply_latest, with_no_delivery
 from sentinela.plans.extract import clean_extract, drop_junk, entity, read_extract, read_table
 from sentinela.plans.jobs import DELIVERY_ORDER, DELIVERY_ORDER_TYPE, clean_deliveries
@@ -50,10 +51,10 @@ def delivery_file_report(remessas: DataFrame, parsed: tuple[DataFrame, DataFrame
     rows, quarantine = parsed or parse_deliveries(remessas)
     good = rows.groupBy("remessa_id").agg(F.count(F.lit(1)).alias("registros"))
     bad = quarantine.groupBy("remessa_id").agg(F.count(F.lit(1)).alias("rejeitados"))
-    files = delivery_files(remessas)
-    order = Window.orderBy("recebido_em", "remessa_id")
-    return (files.join(good, "remessa_id", "left").join(bad, "remessa_id", "left")
-            .select("remessa_id", "recebido_em", F.row_number().over(order).cast("int").alias("ordem"),
+    ranked = dense_ids(delivery_files(remessas).select("remessa_id", "recebido_em"),
+                       ["recebido_em", "remessa_id"], "ordem")
+    return (ranked.join(good, "remessa_id", "left").join(bad, "remessa_id", "left")
+            .select("remessa_id", "recebido_em", F.col("ordem").cast("int").alias("ordem"),
                     F.coalesce("registros", F.lit(0)).alias("registros"),
                     F.coalesce("rejeitados", F.lit(0)).alias("rejeitados")))
 
