@@ -32,6 +32,7 @@ def _now() -> datetime:
 
 
 def current_state_path(spark: SparkSession, state_dir: str) -> str | None:
+    """Folder of the last committed version; None while only the base exists."""
     ledger = read_ledger(spark, f"{state_dir}/ledger")
     if ledger is None:
         return None
@@ -39,9 +40,23 @@ def current_state_path(spark: SparkSession, state_dir: str) -> str | None:
     return row.caminho if row else None
 
 
-def stored_evento(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The evento table as last committed, without the hidden ordering column."""
-    return spark.read.parquet(current_state_path(spark, state_dir)).drop(ORDER)
+def _state(spark: SparkSession, base_evento: DataFrame, path: str | None) -> DataFrame:
+    if path is None:
+        cols = model.entity_columns("evento")
+        return with_no_delivery(base_evento.select(*cols), DELIVERY_ORDER_TYPE)
+    return spark.read.parquet(path)
+
+
+def stored_evento(spark: SparkSession, state_dir: str, base_evento: DataFrame | None = None) -> DataFrame:
+    """The evento table as last committed, without the hidden ordering column.
+
+    Before any delivery file is applied the table is the base itself, which
+    must then be given.
+    """
+    path = current_state_path(spark, state_dir)
+    if path is None and base_evento is None:
+        raise ValueError("no delivery applied yet: pass the base evento table")
+    return _state(spark, base_evento, path).drop(ORDER)
 
 
 def delivery_file_report(remessas: DataFrame, parsed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
@@ -70,16 +85,12 @@ def resume_delivery_ingest(spark: SparkSession, base_evento: DataFrame, remessas
     """
     ledger_path = f"{state_dir}/ledger"
     ledger = read_ledger(spark, ledger_path)
-    if ledger is None:
-        path = new_folder(f"{state_dir}/estado", "v0")
-        cols = model.entity_columns("evento")
-        with_no_delivery(base_evento.select(*cols), DELIVERY_ORDER_TYPE).write.parquet(path)
-        append_ledger(spark, ledger_path, [(0, path, None, _now())], STATE_LEDGER_SCHEMA)
-        ledger = read_ledger(spark, ledger_path)
-    entries = ledger.select("versao", "caminho", "remessa_id").collect()
+    entries = [] if ledger is None else ledger.select("versao", "caminho", "remessa_id").collect()
     applied = {e.remessa_id for e in entries if e.remessa_id is not None}
-    latest = max(entries, key=lambda e: e.versao)
-    version, current = latest.versao, latest.caminho
+    # Version 0 is the base table itself, which every run receives: it is
+    # never copied, so the first commit is the first write of the table.
+    latest = max(entries, key=lambda e: e.versao, default=None)
+    version, current = (latest.versao, latest.caminho) if latest else (0, None)
 
     files = [f.remessa_id for f in delivery_files(remessas)
              .orderBy("recebido_em", "remessa_id").select("remessa_id").collect()]
@@ -91,7 +102,7 @@ def resume_delivery_ingest(spark: SparkSession, base_evento: DataFrame, remessas
     for start in range(0, len(pending), step):
         group = pending[start:start + step]
         records = parsed[0].where(F.col("remessa_id").isin(group))
-        merged = apply_latest(spark.read.parquet(current), clean_deliveries(records),
+        merged = apply_latest(_state(spark, base_evento, current), clean_deliveries(records),
                               model.KEY, DELIVERY_ORDER)
         version += 1
         path = new_folder(f"{state_dir}/estado", f"v{version}")

@@ -152,7 +152,9 @@ def test_hidden_order_column_is_not_exposed(spark, small):
     state = tempfile.mkdtemp(prefix="sentinela-resume-")
     base = entity(drop_junk(clean_extract(read_extract(spark, small))), "evento")
     incremental.resume_delivery_ingest(spark, base, read_table(spark, small, "esavi_remessas"), state, max_files=0)
-    assert ORDER not in incremental.stored_evento(spark, state).columns
+    unchanged = incremental.stored_evento(spark, state, base)
+    assert ORDER not in unchanged.columns
+    assert _multiset(unchanged) == _multiset(base)
 
 
 def test_command_line_report(spark, small, tmp_path):
