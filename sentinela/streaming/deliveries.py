@@ -157,34 +157,32 @@ def stream_weekly_severe_counts(spark: SparkSession, source: tuple[str, str | No
 
 
 class UpsertSink:
-    """foreachBatch target that merges each batch into a versioned evento table."""
+    """foreachBatch target that merges each batch into a versioned evento table.
 
-    def __init__(self, state_dir: str):
-        self.state_dir = state_dir
+    Before the first committed batch the table is the base itself, which
+    every run receives, so the base is never copied.
+    """
 
-    def initialize(self, spark: SparkSession, base_evento: DataFrame) -> None:
-        if read_ledger(spark, f"{self.state_dir}/ledger") is not None:
-            return
-        path = new_folder(f"{self.state_dir}/estado", "base")
-        cols = model.entity_columns("evento")
-        with_no_delivery(base_evento.select(*cols), DELIVERY_ORDER_TYPE).write.parquet(path)
-        append_ledger(spark, f"{self.state_dir}/ledger", [(-1, path, datetime.now(timezone.utc))],
-                      LEDGER_SCHEMA)
+    def __init__(self, state_dir: str, base_evento: DataFrame):
+        self.state_dir = state_dir
+        self.base = with_no_delivery(base_evento.select(*model.entity_columns("evento")), DELIVERY_ORDER_TYPE)
 
-    def current(self, spark: SparkSession) -> str:
+    def current(self, spark: SparkSession) -> DataFrame:
         ledger = read_ledger(spark, f"{self.state_dir}/ledger")
-        return ledger.orderBy(F.col("lote").desc(), F.col("gravado_em")).first().pasta
+        if ledger is None:
+            return self.base
+        latest = ledger.orderBy(F.col("lote").desc(), F.col("gravado_em")).first()
+        return spark.read.parquet(latest.pasta)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ledger = read_ledger(spark, f"{self.state_dir}/ledger")
-        if not ledger.where(F.col("lote") == batch_id).isEmpty():
+        if ledger is not None and not ledger.where(F.col("lote") == batch_id).isEmpty():
             return
         records, quarantine = parse_deliveries(batch)
         folder = new_folder(f"{self.state_dir}/estado", f"lote{batch_id}")
         quarantine.write.parquet(f"{folder}-quarentena")
-        merged = apply_latest(spark.read.parquet(self.current(spark)), clean_deliveries(records),
-                              model.KEY, DELIVERY_ORDER)
+        merged = apply_latest(self.current(spark), clean_deliveries(records), model.KEY, DELIVERY_ORDER)
         merged.write.parquet(folder)
         append_ledger(spark, f"{self.state_dir}/ledger", [(batch_id, folder, datetime.now(timezone.utc))],
                       LEDGER_SCHEMA)
@@ -192,10 +190,9 @@ class UpsertSink:
 
 def stream_upsert_current_state(spark: SparkSession, base_evento: DataFrame, source: tuple[str, str | None],
                                 state_dir: str) -> DataFrame:
-    sink = UpsertSink(state_dir)
-    sink.initialize(spark, base_evento)
+    sink = UpsertSink(state_dir, base_evento)
     run(delivery_stream(spark, *source), sink, f"{state_dir}/checkpoint")
-    return spark.read.parquet(sink.current(spark)).drop(ORDER)
+    return sink.current(spark).drop(ORDER)
 
 
 # ---- queries over a folder of tables -------------------------------------------------
