@@ -222,7 +222,7 @@ FROM ({_LABELLED}) WHERE ano BETWEEN 2021 AND 2024 GROUP BY ano ORDER BY ano DES
 
 SEVERE_SHARE_BY_YEAR_SQL = f"""
 SELECT ano, grave, nao_grave,
-  CASE WHEN grave + nao_grave <> 0 THEN grave * 100.0 / (grave + nao_grave) END::DOUBLE AS percentual_grave
+  CASE WHEN grave + nao_grave <> 0 THEN CAST(grave AS DOUBLE) * 100.0 / CAST(grave + nao_grave AS DOUBLE) END AS percentual_grave
 FROM ({SEVERITY_BY_YEAR_SQL}) ORDER BY ano DESC"""
 
 CONDUCT_BY_YEAR_SQL = (f"SELECT ano, ds_conduta, count(nu_notificacao) AS casos FROM ({_DATED}) "

@@ -438,9 +438,9 @@ SELECT CASE WHEN coalesce(d, false) THEN 'com' ELSE 'sem' END AS doenca,
        CASE WHEN g THEN 'grave' ELSE 'nao grave' END AS condicao_grave, count(*) AS notificacoes
 FROM ev LEFT JOIN pa USING (nu_notificacao) GROUP BY 1, 2"""
 
-CASES_BY_SEX_SQL = (f"SELECT ds_sexo, count(*) AS casos, count(*) * 100.0 / sum(count(*)) OVER () AS percentual "
+CASES_BY_SEX_SQL = (f"SELECT ds_sexo, count(*) AS casos, CAST(count(*) AS DOUBLE) * 100.0 / CAST(sum(count(*)) OVER () AS DOUBLE) AS percentual "
                     f"FROM {_B} GROUP BY 1")
-CASES_BY_RACE_SQL = (f"SELECT ds_raca_cor, count(*) AS casos, count(*) * 100.0 / sum(count(*)) OVER () AS percentual "
+CASES_BY_RACE_SQL = (f"SELECT ds_raca_cor, count(*) AS casos, CAST(count(*) AS DOUBLE) * 100.0 / CAST(sum(count(*)) OVER () AS DOUBLE) AS percentual "
                      f"FROM {_B} GROUP BY 1")
 
 
@@ -467,7 +467,7 @@ WHERE nu_notificacao IS NOT NULL AND co_imuno IS NOT NULL AND d IS NOT NULL GROU
 
 SEVERE_SHARE_BY_VACCINE_YEAR_SQL = f"""
 SELECT ano, co_imuno, count(*) AS linhas, count(*) FILTER (WHERE sev) AS graves,
-  count(*) FILTER (WHERE sev) * 100.0 / count(*) AS percentual_grave
+  CAST(count(*) FILTER (WHERE sev) AS DOUBLE) * 100.0 / CAST(count(*) AS DOUBLE) AS percentual_grave
 FROM (SELECT *, {_ANO} AS ano, {_SEV} AS sev FROM {_B})
 WHERE nu_notificacao IS NOT NULL AND co_imuno IS NOT NULL AND ano BETWEEN 2021 AND 2024 GROUP BY 1, 2"""
 
@@ -483,7 +483,7 @@ WITH r AS (
   FROM {_RAW_KEYED})
 SELECT faixa, count(DISTINCT nu_notificacao) AS notificacoes,
   count(DISTINCT nu_notificacao) FILTER (WHERE sev) AS graves,
-  count(DISTINCT nu_notificacao) FILTER (WHERE sev) * 100.0 / count(DISTINCT nu_notificacao) AS percentual_grave
+  CAST(count(DISTINCT nu_notificacao) FILTER (WHERE sev) AS DOUBLE) * 100.0 / CAST(count(DISTINCT nu_notificacao) AS DOUBLE) AS percentual_grave
 FROM (SELECT *, CASE WHEN age BETWEEN 0 AND 4 THEN '0-4' WHEN age BETWEEN 5 AND 11 THEN '5-11'
                      WHEN age BETWEEN 12 AND 17 THEN '12-17' WHEN age BETWEEN 18 AND 59 THEN '18-59'
                      WHEN age BETWEEN 60 AND 120 THEN '60+' END AS faixa FROM r)
@@ -521,14 +521,17 @@ FROM t"""
 
 PRR_SIGNALS_SQL = f"""
 WITH p AS ({DISPROPORTIONALITY_BY_VACCINE_EVENT_SQL}),
+q AS (SELECT co_imuno, ds_evento_adverso, a, prr, CAST(a AS DOUBLE) AS da, CAST(b AS DOUBLE) AS db,
+             CAST(c AS DOUBLE) AS dc, CAST(d AS DOUBLE) AS dd FROM p),
 s AS (
   SELECT co_imuno, ds_evento_adverso, a, prr,
-    CASE WHEN (a + b) * (c + d) * (a + c) * (b + d) <> 0 THEN
-      (a + b + c + d) * power(greatest(abs(a * d - b * c) - (a + b + c + d) / 2.0, 0), 2)
-      / ((a + b) * (c + d) * (a + c) * (b + d)) END::DOUBLE AS qui_quadrado,
-    CASE WHEN prr > 0 THEN exp(ln(prr) - 1.96 * sqrt(1.0 / a - 1.0 / (a + b) + 1.0 / c - 1.0 / (c + d))) END
+    CASE WHEN (da + db) * (dc + dd) * (da + dc) * (db + dd) <> 0 THEN
+      (da + db + dc + dd) * power(greatest(abs(da * dd - db * dc) - (da + db + dc + dd) / 2, 0.0), 2)
+      / ((da + db) * (dc + dd) * (da + dc) * (db + dd)) END AS qui_quadrado,
+    CASE WHEN prr > 0 AND dc <> 0 AND dc + dd <> 0 THEN
+      exp(ln(prr) - 1.96 * sqrt(1.0 / da - 1.0 / (da + db) + 1.0 / dc - 1.0 / (dc + dd))) END
       AS prr_ic95_inferior
-  FROM p)
+  FROM q)
 SELECT *, coalesce(a >= 3 AND prr >= 2 AND qui_quadrado >= 4, false) AS sinal FROM s"""
 
 ONSET_INTERVAL_STATS_SQL = f"""
@@ -557,7 +560,7 @@ FROM r SEMI JOIN open_keys USING (nu_notificacao) GROUP BY 1, 2"""
 
 DOSE_SEVERITY_BY_VACCINE_SQL = f"""
 SELECT co_imuno, ds_dose_imuno, count(*) AS linhas, count(*) FILTER (WHERE {_SEV}) AS graves,
-  count(*) FILTER (WHERE {_SEV}) * 100.0 / count(*) AS percentual_grave
+  CAST(count(*) FILTER (WHERE {_SEV}) AS DOUBLE) * 100.0 / CAST(count(*) AS DOUBLE) AS percentual_grave
 FROM {_B} WHERE nu_notificacao IS NOT NULL AND co_imuno IS NOT NULL GROUP BY 1, 2"""
 
 NOTIFIED_OUTSIDE_RESIDENCE_SQL = f"""
