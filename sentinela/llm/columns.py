@@ -79,19 +79,22 @@ def running_sums(values: Column) -> Column:
     return let(values, lambda v: F.when(F.size(v) == 0, F.array().cast("array<long>")).otherwise(whole(v)))
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Leftmost, non-overlapping matches as structs (start, end, value), in code points, end exclusive.
+def matches(text: Column, pattern: str, context: int = 0) -> Column:
+    """Leftmost, non-overlapping matches as structs (start, end, value, before, after).
 
+    Positions count code points, end exclusive; ``before`` and ``after`` are up
+    to ``context`` characters on either side, as far as the next match.
     Spark's functions return what a pattern matches but not where, so the text
     is also split at the same matches: the lengths of gaps and matches add up
     to the positions.  The pattern must not match the empty string.
     """
     def place(found: Column) -> Column:
-        gaps = F.split(text, pattern, -1)
-        return let(gaps, lambda gap: let(
-            running_sums(F.transform(found, lambda m, i: F.length(F.get(gap, i)) + F.length(m))),
+        return let(F.split(text, pattern, -1), lambda gaps: let(
+            running_sums(F.transform(found, lambda m, i: F.length(F.get(gaps, i)) + F.length(m))),
             lambda ends: F.transform(found, lambda m, i: F.struct(
-                (F.get(ends, i) - F.length(m)).alias("start"), F.get(ends, i).alias("end"), m.alias("value")))))
-    nothing = F.array().cast("array<struct<start:bigint,end:bigint,value:string>>")
+                (F.get(ends, i) - F.length(m)).alias("start"), F.get(ends, i).alias("end"), m.alias("value"),
+                F.substring(F.get(gaps, i), -context, context).alias("before"),
+                F.substring(F.get(gaps, i + 1), 1, context).alias("after")))))
+    nothing = F.array().cast("array<struct<start:bigint,end:bigint,value:string,before:string,after:string>>")
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                lambda found: F.when(F.size(found) == 0, nothing).otherwise(place(found)))
