@@ -81,24 +81,25 @@ def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
     return let(words, count).cast("long")
 
 
-def measure_quality(df: DataFrame, text: str = "text") -> DataFrame:
-    """Add the measures that rules refer to.  A NULL text has no words and no lines."""
-    whole = text_of(df[text])
-    df = with_new(df, words=blank_words(whole),
-                  lines=F.filter(F.split(whole, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
-                  n_symbols=F.regexp_count(whole, F.lit(SYMBOLS)).cast("long"))
-    return with_new(
-        df, n_words=F.size("words").cast("long"), word_chars=F.length(F.array_join("words", "")).cast("long"),
-        n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        n_lines=F.size("lines").cast("long"), n_repeat_words=repeated_words(F.col("words")),
-        n_stutters=F.size(F.filter("words", lambda w, i: w == F.get("words", i - 1))).cast("long"),
-        n_stop_words=F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long"),
-    ).drop("words", "lines")
-
-
-def breaks(rule: Rule) -> Column:
+def measures(text: Column) -> Column:
+    """A struct of the measures that rules refer to.  An empty text has no words and no lines."""
+    lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    count = lambda items: F.size(items).cast("long")
+    return let(F.struct(blank_words(text).alias("words"), lines.alias("lines")), lambda parts: let(
+        parts["words"], lambda words: F.struct(
+            F.lit(1).alias("one"), count(words).alias("n_words"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+            count(parts["lines"]).alias("n_lines"),
+            (count(parts["lines"]) - count(F.array_distinct(parts["lines"]))).alias("n_dup_lines"),
+            repeated_words(words).alias("n_repeat_words"),
+            count(F.filter(words, lambda w, i: w == F.get(words, i - 1))).alias("n_stutters"),
+            count(F.filter(words, lambda w: F.lower(w).isin(STOP_WORDS))).alias("n_stop_words"))))
+
+
+def breaks(rule: Rule, measured: Column) -> Column:
     """Whether a document breaks the rule, in whole numbers: exact at the bounds, and safe for empty texts."""
-    part, whole = F.col(rule.part), F.lit(1) if rule.whole == "one" else F.col(rule.whole)
+    part, whole = measured[rule.part], measured[rule.whole]
     low = high = F.lit(False)
     if rule.least is not None:
         bound = Fraction(str(rule.least))
@@ -111,19 +112,21 @@ def breaks(rule: Rule) -> Column:
 
 def judge_quality(df: DataFrame, text: str = "text", base: tuple[Rule, ...] = BASE_RULES,
                   rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Add the measures, ``base_failed``, ``broken_rules`` and ``kept``.
+    """Add ``quality``: the measures, and the names of the ``base`` and other rules that the document breaks.
 
-    A NULL or empty text has no words and so fails the length rule.  Columns
-    that already have these names are replaced.
+    Everything is one expression, which a filter on the outcome can take over
+    as it is.  A NULL or empty text has no words and so fails the length rule.
+    A column that already has this name is replaced.
     """
-    broken = F.array_compact(F.array(*[F.when(breaks(rule), F.lit(rule.name)) for rule in (*base, *rules)]))
-    judged = with_new(measure_quality(df, text), broken_rules=broken)
-    failed = F.arrays_overlap("broken_rules", F.array(*[F.lit(rule.name) for rule in base]))
-    return with_new(judged, base_failed=failed, kept=F.size("broken_rules") == 0)
+    broken = lambda which, m: F.array_compact(F.array(*[F.when(breaks(r, m), F.lit(r.name)) for r in which]))
+    return with_new(df, quality=let(measures(text_of(df[text])), lambda m: F.struct(
+        m.alias("measures"), broken(base, m).alias("base"), broken(rules, m).alias("others"),
+        (F.size(broken((*base, *rules), m)) == 0).alias("kept"))))
 
 
 def quality_rules_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its measures, the rules it breaks and whether it is kept."""
+    shown = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judge_quality(read_table(spark, source_dir, "documents").select("doc_id", "text")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        "broken_rules")
+        "doc_id", *[f"quality.measures.{name}" for name in shown], (F.size("quality.base") > 0).alias("base_failed"),
+        "quality.kept", F.concat("quality.base", "quality.others").alias("broken_rules"))
