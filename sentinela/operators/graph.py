@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentinela.session import materialize
 
 
-def connected_components(pairs: DataFrame, node: str, attribute: str, max_rounds: int = 100,
+def connected_components(pairs: DataFrame, node: str, attribute: str,
                          include_isolated: bool = True) -> DataFrame:
     """(node, component) where component is the smallest node it is linked to.
 
@@ -32,7 +32,7 @@ def connected_components(pairs: DataFrame, node: str, attribute: str, max_rounds
     edges = materialize(links.join(shared, "a", "left_semi"), "componentes")
     by_attr = edges.groupBy("a").agg(F.min("n").alias("c"))
     labels = None
-    for _ in range(max_rounds):
+    while True:
         spread = edges.join(by_attr, "a").groupBy("n").agg(F.min("c").alias("c"))
         hop = (spread.alias("x").join(spread.alias("y"), F.col("x.c") == F.col("y.n"), "left")
                .select(F.col("x.n").alias("n"),
