@@ -1,13 +1,15 @@
 """Delimited records from physical lines, following each file's own header.
 
 Input is one row per physical line: (file id, line number, decoded text).  A
-record may span several lines when a quoted field holds a line break, so a
-line starts a record exactly when the quotes before it in its file are
-balanced.  That is a prefix sum over each file's lines, and a file may be very
-large, so it is computed in two levels: lines are grouped into fixed-size
-blocks of line numbers; block parities are summed across blocks (one row per
-block), then lines are scanned within their block.  No window ever holds more
-than one block or one file's block list, whatever a file's size.
+record may span several lines when a quoted field holds a line break.  A quote
+opens a field only at the start of a record or right after a separator; quotes
+elsewhere are text.  Whether a line ends within a quoted field thus depends
+on the line and on whether it began within one, so every line is a small
+function of that state.  Chaining these functions along a file tells where
+records start.  A file may be very large, so they are chained in two levels:
+lines within blocks of line numbers, then blocks (one row each).  No window
+ever holds more than one block or one file's block list, whatever a file's
+size.
 
 Only lines of multi-line records are shuffled again to be glued together;
 single-line records (nearly all) are complete where they are.  Fields are
@@ -19,7 +21,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sentinela.session import materialize
@@ -27,13 +29,44 @@ from sentinela.session import materialize
 BLOCK_LINES = 1 << 16
 
 
-def _count_char(c: Column, ch: str) -> Column:
-    return F.length(c) - F.length(F.replace(c, F.lit(ch), F.lit("")))
+def _patterns(sep: str, quote: str) -> tuple[str, str, str]:
+    """Patterns of the rest of a quoted field up to its closing quote, of text up to the next separator, and of
+    whole fields that each follow a separator.  Possessive, so that no text is read twice."""
+    s, q = re.escape(sep), re.escape(quote)
+    quoted = f"[^{q}]*+(?:{q}{q}[^{q}]*+)*+{q}"
+    rest = f"[^{s}]*+"
+    return quoted, rest, f"(?:{s}(?:{q}{quoted}{rest}|(?!{q}){rest}))*+"
+
+
+def ends_open(text: Column, began_open: bool, sep: str = "|", quote: str = '"') -> Column:
+    """Whether a line ends within a quoted field, given whether it began within one."""
+    quoted, rest, fields = _patterns(sep, quote)
+    if began_open:
+        return ~text.rlike(f"\\A{quoted}{rest}{fields}\\z")
+    return F.when(text.contains(quote), ~F.concat(F.lit(sep), text).rlike(f"\\A{fields}\\z")).otherwise(False)
+
+
+def chain_states(rows: DataFrame, order: WindowSpec, closed: str, opened: str, names: tuple[str, str]) -> DataFrame:
+    """The state (1 inside a quoted field) before each row, if the first row began closed, and if it began open.
+
+    Columns ``closed`` and ``opened`` give the state in which each row ends when
+    it began closed and when it began open.  A row that ends alike either way
+    settles the state; the others keep or flip it, so the last settling row and
+    the number of flips after it are enough.
+    """
+    own = ((F.col(closed) == 1) & (F.col(opened) == 0)).cast("int")
+    rows = rows.withColumn("_flips", F.sum(own).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    settles = F.when(F.col(closed) == F.col(opened), F.struct(F.col(closed).alias("state"), F.col("_flips").alias("at")))
+    rows = rows.withColumn("_settled", F.last(settles, ignorenulls=True).over(
+        order.rowsBetween(Window.unboundedPreceding, -1)))
+    since = F.col("_flips") - own - F.coalesce("_settled.at", F.lit(0))
+    return rows.select("*", *[((F.coalesce("_settled.state", F.lit(first)) + since) % 2).alias(name)
+                              for first, name in enumerate(names)]).drop("_flips", "_settled")
 
 
 def assemble_records(lines: DataFrame, file: str, line: str, text: str, quote: str = '"',
                      strip_cr: str = "each", carry: list[str] = (),
-                     block_lines: int = BLOCK_LINES) -> DataFrame:
+                     block_lines: int = BLOCK_LINES, sep: str = "|") -> DataFrame:
     """Glue physical lines into records.
 
     ``strip_cr="each"`` removes one trailing carriage return from every line
@@ -44,40 +77,43 @@ def assemble_records(lines: DataFrame, file: str, line: str, text: str, quote: s
     Returns (file, line, seq, text, *carry): ``line`` is the record's first
     physical line and ``seq`` its ordinal among the file's non-blank records.
 
-    One window pass per block computes, for both possible quote parities on
-    entry to the block, where records start and how many start; a small
-    table with one row per block then fixes each block's actual entry parity
-    and what it inherits from earlier blocks.
+    One window pass per block computes, for both states in which the block may
+    begin, where records start and how many start; a small table with one row
+    per block then fixes each block's actual state and what it inherits from
+    earlier blocks.
     """
     body = F.col(text)
     if strip_cr == "each":
         body = F.regexp_replace(body, "\r\\z", "")
     l = lines.select(F.col(file).alias("_f"), F.col(line).cast("long").alias("_l"), body.alias("_t"),
                      *[F.col(c) for c in carry])
-    l = l.withColumn("_b", F.floor(F.col("_l") / block_lines)).withColumn("_q", _count_char(F.col("_t"), quote))
+    l = l.withColumn("_b", F.floor(F.col("_l") / block_lines)).select(
+        "*", ends_open(F.col("_t"), False, sep, quote).cast("int").alias("_e0"),
+        ends_open(F.col("_t"), True, sep, quote).cast("int").alias("_e1"))
     blank = (F.col("_t") == "") if strip_cr == "each" else (F.regexp_replace("_t", "\r\\z", "") == "")
 
     in_block = Window.partitionBy("_f", "_b").orderBy("_l")
-    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
     upto = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    pp = F.coalesce(F.sum("_q").over(before), F.lit(0)) % 2          # quotes before the line, in block
-    l = l.withColumn("_pp", pp).withColumn("_blank", blank)
-    per_parity = []
+    l = chain_states(l.withColumn("_blank", blank), in_block, "_e0", "_e1", ("_s0", "_s1"))
+    per_state = []
     for p in (0, 1):
-        starts = (F.col("_pp") + p) % 2 == 0
-        per_parity += [F.max(F.when(starts, F.col("_l"))).over(upto).alias(f"_ms{p}"),
-                       F.sum(F.when(starts & ~F.col("_blank"), 1).otherwise(0)).over(upto).alias(f"_n{p}")]
-    l = l.select("*", F.lead("_pp").over(in_block).alias("_pp_next"), *per_parity)
+        starts = F.col(f"_s{p}") == 0
+        per_state += [F.max(F.when(starts, F.col("_l"))).over(upto).alias(f"_ms{p}"),
+                      F.sum(F.when(starts & ~F.col("_blank"), 1).otherwise(0)).over(upto).alias(f"_n{p}"),
+                      F.lead(f"_s{p}").over(in_block).alias(f"_next{p}")]
+    l = l.select("*", *per_state)
     # The windowed lines feed the block summary and both record branches:
     # materialise them once instead of rescanning and reshuffling per branch.
     l = materialize(l, "linhas")
 
     blocks = Window.partitionBy("_f").orderBy("_b")
     before_block = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    last_state = [F.max_by(F.when(F.col(f"_s{p}") == 0, F.col("_e0")).otherwise(F.col("_e1")), "_l").alias(f"_o{p}")
+                  for p in (0, 1)]
     summary = l.groupBy("_f", "_b").agg(
-        (F.sum("_q") % 2).alias("_par"), F.max("_ms0").alias("_ls0"), F.max("_ms1").alias("_ls1"),
+        *last_state, F.max("_ms0").alias("_ls0"), F.max("_ms1").alias("_ls1"),
         F.max("_n0").alias("_c0"), F.max("_n1").alias("_c1"))
-    summary = summary.withColumn("_in", F.coalesce(F.sum("_par").over(before_block), F.lit(0)) % 2)
+    summary = chain_states(summary, blocks, "_o0", "_o1", ("_in", "_unused"))
     chosen_last = F.when(F.col("_in") == 0, F.col("_ls0")).otherwise(F.col("_ls1"))
     chosen_count = F.when(F.col("_in") == 0, F.col("_c0")).otherwise(F.col("_c1"))
     summary = summary.select(
@@ -88,11 +124,11 @@ def assemble_records(lines: DataFrame, file: str, line: str, text: str, quote: s
 
     l = l.join(summary, ["_f", "_b"])
     entry = F.col("_in")
-    start = (F.col("_pp") + entry) % 2 == 0
-    next_start = F.when(F.col("_pp_next").isNull(), F.col("_next_block_starts")).otherwise(
-        (F.col("_pp_next") + entry) % 2 == 0)
-    record_line = F.coalesce(F.when(entry == 0, F.col("_ms0")).otherwise(F.col("_ms1")), F.col("_carry_start"))
-    seq = F.col("_carry_n") + F.when(entry == 0, F.col("_n0")).otherwise(F.col("_n1"))
+    chosen = lambda name: F.when(entry == 0, F.col(f"{name}0")).otherwise(F.col(f"{name}1"))
+    start = chosen("_s") == 0
+    next_start = F.coalesce(chosen("_next") == 0, F.col("_next_block_starts"))
+    record_line = F.coalesce(chosen("_ms"), F.col("_carry_start"))
+    seq = F.col("_carry_n") + chosen("_n")
     l = l.select("_f", "_l", "_t", *carry, (start & next_start).alias("_single"),
                  record_line.alias("_r"), seq.alias("_seq"))
 
@@ -124,27 +160,35 @@ def header_fields(lines: DataFrame, file: str, line: str, text: str, header_line
 
 
 def split_fields(c: Column, sep: str = "|", quote: str = '"') -> Column:
-    """Split one record into its fields; quoted fields are unquoted and
-    doubled quotes undone.  Records without quotes take a plain split."""
+    """Split one record into its fields.
+
+    A field that starts with a quote ends at its closing quote, doubled quotes
+    standing for one; text between that quote and the next separator is kept,
+    and so are quotes inside other fields.  Records without quotes take a plain
+    split.
+    """
     s, q = re.escape(sep), re.escape(quote)
+    quoted, rest, _ = _patterns(sep, quote)
+    inner = f"[^{q}]*+(?:{q}{q}[^{q}]*+)*+"
     # Every match starts with a separator (one is prepended), so no match is
     # empty and the matcher never skips a separator after an empty field.
-    token = f"{s}({q}[^{q}]*(?:{q}{q}[^{q}]*)*{q}|[^{s}{q}]*)"
-    quoted = F.regexp_extract_all(F.concat(F.lit(sep), c), F.lit(token), 1)
-    raw = F.when(c.contains(quote), quoted).otherwise(F.split(c, s, -1))
+    token = f"{s}({q}{quoted}{rest}|{q}{inner}\\z|{rest})"
+    fields = F.regexp_extract_all(F.concat(F.lit(sep), c), F.lit(token), 1)
 
     def unquote(f: Column) -> Column:
-        quoted = f.startswith(quote) & f.endswith(quote) & (F.length(f) >= 2)
-        inner = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit(quote * 2), F.lit(quote))
-        return F.when(quoted, inner).otherwise(f)
+        parts = f"(?s)\\A{q}({inner}){q}?(.*)\\z"
+        return F.when(f.startswith(quote), F.concat(
+            F.replace(F.regexp_extract(f, parts, 1), F.lit(quote * 2), F.lit(quote)),
+            F.regexp_extract(f, parts, 2))).otherwise(f)
 
-    return F.transform(raw, unquote)
+    return F.when(c.contains(quote), F.transform(fields, unquote)).otherwise(F.split(c, s, -1))
 
 
 def map_by_header(records: DataFrame, headers: DataFrame, file: str, line: str, columns: list[str],
                   fields: str = "_fields", header_line: int = 1) -> tuple[DataFrame, DataFrame]:
     """Split records into well-formed rows, mapped to ``columns`` by each
-    file's header, and rejects whose field count differs from the header's.
+    file's header, and rejects whose field count differs from the header's or
+    whose file has no header (``_largura`` is then NULL).
 
     Column positions are looked up once per file on the header table (one row
     per file) and joined to the records.  Empty fields become NULL.
@@ -152,10 +196,10 @@ def map_by_header(records: DataFrame, headers: DataFrame, file: str, line: str,
     positions = headers.select(
         F.col(file), F.size("_header").alias("_width"),
         *[F.array_position(F.col("_header"), c).cast("int").alias(f"_pos_{i}") for i, c in enumerate(columns)])
-    body = records.where(F.col(line) != header_line).join(positions, file)
+    body = records.where(F.col(line) != header_line).join(positions, file, "left")
     width = F.size(fields)
     good = body.where(width == F.col("_width"))
-    bad = body.where(width != F.col("_width"))
+    bad = body.where(~width.eqNullSafe(F.col("_width")))
 
     def value(i: int) -> Column:
         pos = F.col(f"_pos_{i}")

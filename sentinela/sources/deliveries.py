@@ -18,7 +18,7 @@ from sentinela.sources.delimited import assemble_records, header_fields, map_by_
 LATIN1 = "ISO-8859-1"
 CORRECTION_FLAG = "st_notificacao_retificada"
 DELIVERY_COLUMNS = [*model.EXTRACT_COLUMNS, CORRECTION_FLAG]
-TOO_FEW, TOO_MANY = "poucos campos", "campos demais"
+TOO_FEW, TOO_MANY, NO_HEADER = "poucos campos", "campos demais", "sem cabecalho"
 
 
 def delivery_files(remessas: DataFrame) -> DataFrame:
@@ -45,6 +45,7 @@ def parse_deliveries(remessas: DataFrame) -> tuple[DataFrame, DataFrame]:
         "remessa_id", F.col("nu_linha").cast("int").alias("nu_linha"), "recebido_em", *DELIVERY_COLUMNS)
     quarantine = rejects.select(
         "remessa_id", F.col("nu_linha").cast("int").alias("nu_linha"),
-        F.when(F.col("campos") < F.col("_largura"), TOO_FEW).otherwise(TOO_MANY).alias("motivo"),
+        F.when(F.col("_largura").isNull(), NO_HEADER).when(F.col("campos") < F.col("_largura"), TOO_FEW)
+        .otherwise(TOO_MANY).alias("motivo"),
         "campos", F.col("texto").alias("conteudo"))
     return rows, quarantine
