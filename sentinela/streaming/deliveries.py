@@ -38,14 +38,13 @@ REMESSAS_SCHEMA = ("remessa_id bigint, nu_linha int, recebido_em timestamp, arqu
 LATE_AFTER_DAYS = 60
 
 
-def delivery_stream(spark: SparkSession, folder: str, name_glob: str | None = None,
-                    files_per_trigger: int = 1) -> DataFrame:
-    """Raw delivery lines as a stream over the parquet files in ``folder``
-    (only those whose name matches ``name_glob`` when given)."""
-    reader = spark.readStream.schema(REMESSAS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
-    return reader.parquet(folder)
+def delivery_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Raw delivery lines as a stream over a table's path, a single file or a folder of part files.
+
+    A batch takes every file that has arrived, because the lines of one
+    delivery may be spread over several.
+    """
+    return spark.readStream.schema(REMESSAS_SCHEMA).parquet(path)
 
 
 class BatchSink:
@@ -100,18 +99,20 @@ def parsed_outputs(batch: DataFrame) -> dict[str, DataFrame]:
     return {"registros": records, "quarentena": quarantine}
 
 
-def _cleaned_records(batch: DataFrame) -> DataFrame:
-    records, _ = parse_deliveries(batch)
-    return drop_junk(clean_extract(records))
+def _cleaned_records(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    records, quarantine = parse_deliveries(batch)
+    return clean_extract(records), quarantine
 
 
 def annual_counts(batch: DataFrame) -> dict[str, DataFrame]:
-    rows = _cleaned_records(batch).select(year_of(parse_dmy("dt_notificacao")).alias("ano"))
-    return {"contagens": rows.groupBy("ano").agg(F.count(F.lit(1)).alias("registros"))}
+    records, quarantine = _cleaned_records(batch)
+    rows = drop_junk(records).select(year_of(parse_dmy("dt_notificacao")).alias("ano"))
+    return {"contagens": rows.groupBy("ano").agg(F.count(F.lit(1)).alias("registros")), "quarentena": quarantine}
 
 
 def weekly_outputs(batch: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> dict[str, DataFrame]:
-    rows = (_cleaned_records(batch)
+    records, quarantine = _cleaned_records(batch)
+    rows = (records
             .withColumn("dt_notificacao_date", parse_dmy("dt_notificacao"))
             .where(F.col("dt_notificacao_date").isNotNull())
             .withColumn("atraso_dias", F.datediff(utc_date("recebido_em"), F.col("dt_notificacao_date"))))
@@ -122,7 +123,7 @@ def weekly_outputs(batch: DataFrame, late_after_days: int = LATE_AFTER_DAYS) ->
               .agg(F.count(F.lit(1)).alias("registros")))
     side = rows.where(late).select("remessa_id", "nu_linha", model.KEY, "dt_notificacao_date",
                                    "recebido_em", F.col("atraso_dias").cast("int"))
-    return {"contagens": counts, "atrasados": side}
+    return {"contagens": counts, "atrasados": side, "quarentena": quarantine}
 
 
 # ---- jobs -------------------------------------------------------------------------------
@@ -133,22 +134,22 @@ PARSED_SCHEMA = ("remessa_id bigint, nu_linha int, recebido_em timestamp, "
 QUARANTINE_SCHEMA = "remessa_id bigint, nu_linha int, motivo string, campos int, conteudo string"
 
 
-def stream_parse_deliveries(spark: SparkSession, source: tuple[str, str | None], state_dir: str) -> tuple[DataFrame, DataFrame]:
+def stream_parse_deliveries(spark: SparkSession, source: str, state_dir: str) -> tuple[DataFrame, DataFrame]:
     sink = BatchSink(f"{state_dir}/saida", parsed_outputs)
-    run(delivery_stream(spark, *source), sink, f"{state_dir}/checkpoint")
+    run(delivery_stream(spark, source), sink, f"{state_dir}/checkpoint")
     return sink.read(spark, "registros", PARSED_SCHEMA), sink.read(spark, "quarentena", QUARANTINE_SCHEMA)
 
 
-def stream_annual_volume(spark: SparkSession, source: tuple[str, str | None], state_dir: str) -> DataFrame:
+def stream_annual_volume(spark: SparkSession, source: str, state_dir: str) -> DataFrame:
     sink = BatchSink(f"{state_dir}/saida", annual_counts)
-    run(delivery_stream(spark, *source), sink, f"{state_dir}/checkpoint")
+    run(delivery_stream(spark, source), sink, f"{state_dir}/checkpoint")
     parts = sink.read(spark, "contagens", "ano int, registros bigint")
     return parts.groupBy("ano").agg(F.sum("registros").alias("registros"))
 
 
-def stream_weekly_severe_counts(spark: SparkSession, source: tuple[str, str | None], state_dir: str) -> tuple[DataFrame, DataFrame]:
+def stream_weekly_severe_counts(spark: SparkSession, source: str, state_dir: str) -> tuple[DataFrame, DataFrame]:
     sink = BatchSink(f"{state_dir}/saida", weekly_outputs)
-    run(delivery_stream(spark, *source), sink, f"{state_dir}/checkpoint")
+    run(delivery_stream(spark, source), sink, f"{state_dir}/checkpoint")
     parts = sink.read(spark, "contagens", "semana date, condicao_grave string, registros bigint")
     counts = parts.groupBy("semana", "condicao_grave").agg(F.sum("registros").alias("registros"))
     late = sink.read(spark, "atrasados", "remessa_id bigint, nu_linha int, nu_notificacao string, "
@@ -188,35 +189,35 @@ class UpsertSink:
                       LEDGER_SCHEMA)
 
 
-def stream_upsert_current_state(spark: SparkSession, base_evento: DataFrame, source: tuple[str, str | None],
+def stream_upsert_current_state(spark: SparkSession, base_evento: DataFrame, source: str,
                                 state_dir: str) -> DataFrame:
     sink = UpsertSink(state_dir, base_evento)
-    run(delivery_stream(spark, *source), sink, f"{state_dir}/checkpoint")
+    run(delivery_stream(spark, source), sink, f"{state_dir}/checkpoint")
     return sink.current(spark).drop(ORDER)
 
 
 # ---- queries over a folder of tables -------------------------------------------------
 
-def _source(source_dir: str) -> tuple[str, str]:
-    return source_dir, "esavi_remessas.parquet"
+def _source(source_dir: str) -> str:
+    return f"{source_dir}/esavi_remessas.parquet"
 
 
-def stream_parse_deliveries_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stream_parse_deliveries(spark, _source(source_dir), fresh_dir(spark, "fluxo-leitura"))[0]
+def stream_parse_deliveries_query(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    return stream_parse_deliveries(spark, _source(source_dir), state_dir or fresh_dir(spark, "fluxo-leitura"))[0]
 
 
-def stream_annual_volume_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stream_annual_volume(spark, _source(source_dir), fresh_dir(spark, "fluxo-anual"))
+def stream_annual_volume_query(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    return stream_annual_volume(spark, _source(source_dir), state_dir or fresh_dir(spark, "fluxo-anual"))
 
 
-def stream_weekly_severe_counts_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stream_weekly_severe_counts(spark, _source(source_dir), fresh_dir(spark, "fluxo-semanal"))[0]
+def stream_weekly_severe_counts_query(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    return stream_weekly_severe_counts(spark, _source(source_dir), state_dir or fresh_dir(spark, "fluxo-semanal"))[0]
 
 
-def stream_late_records_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stream_weekly_severe_counts(spark, _source(source_dir), fresh_dir(spark, "fluxo-semanal"))[1]
+def stream_late_records_query(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    return stream_weekly_severe_counts(spark, _source(source_dir), state_dir or fresh_dir(spark, "fluxo-semanal"))[1]
 
 
-def stream_upsert_current_state_query(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_upsert_current_state_query(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     base = entity(filtered_extract(spark, source_dir), "evento")
-    return stream_upsert_current_state(spark, base, _source(source_dir), fresh_dir(spark, "fluxo-estado"))
+    return stream_upsert_current_state(spark, base, _source(source_dir), state_dir or fresh_dir(spark, "fluxo-estado"))
