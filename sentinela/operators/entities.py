@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sentinela import model
 from sentinela.functions.dates import parse_dmy
 from sentinela.functions.numbers import whole_number
+from sentinela.session import materialize
 
 
 def conform_types(df: DataFrame) -> DataFrame:
@@ -39,7 +40,9 @@ def dense_ids(df: DataFrame, order: list[str], name: str = "id", partitions: int
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     keys = [F.col(c).asc_nulls_first() for c in order]
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    # Spark draws the bounds from a sample that may differ between runs of one
+    # plan, so rows and sizes must come from the same, stored, partitioning.
+    tagged = materialize(ranged.withColumn("_mid", F.monotonically_increasing_id()), "numbered rows")
     tagged = tagged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_pos", F.col("_mid").bitwiseAND((1 << 33) - 1))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

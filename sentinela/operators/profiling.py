@@ -110,10 +110,16 @@ def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> Da
 def cast_inferred(df: DataFrame, missing_tokens: list[str] = MISSING_TOKENS) -> DataFrame:
     """Missing-value tokens become NULL and each column takes its inferred type.
 
-    The type table has one row per column, so bringing it to the driver is
-    bounded by the schema, not the data.
+    A column with a value that its type cannot hold, such as an integer beyond
+    64 bits, stays text.  The type table has one row per column, so bringing it
+    to the driver is bounded by the schema, not the data.
     """
     types = {r.coluna: r.tipo for r in infer_types(df, missing_tokens).collect()}
+    typed = [c for c in df.columns if types.get(c, "string") != "string"]
+    if typed:
+        lost = df.agg(*[F.count_if(~F.col(c).isin(missing_tokens) & F.col(c).try_cast(types[c]).isNull()).alias(c)
+                        for c in typed]).first()
+        types |= {c: "string" for c in typed if lost[c]}
     out = []
     for name in df.columns:
         value = F.when(~F.col(name).isin(missing_tokens), F.col(name))
