@@ -1,84 +1,82 @@
-"""How likely a report is to close as severe, learned from stored reports.
+"""How likely a new report is to close as severe, learned from followed-up reports.
 
 A logistic regression over the report's vaccine, event, patient and care
-fields, trained with Spark ML (distributed gradient steps, no data on the
-driver).  Notifications are split into training and held-out sets by a hash
-of their number, so all rows of one notification fall on the same side and
-the split is the same on every run.  The result is every keyed row with its
-side of the split and predicted probability; the held-out side is the basis
-for checking calibration and ranking.
+fields, trained with Spark ML.  Each notification becomes a set of
+``field=value`` tokens, hashed into a vector of fixed length, so no list of
+distinct values reaches the driver.  The model learns from notifications
+dated before a cut-off whose outcome is known, and scores those dated from then
+on.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela import model
+from sentinela.functions.dates import parse_dmy
 from sentinela.functions.labels import is_severe
 from sentinela.functions.numbers import age_years
-from sentinela.plans.extract import filtered_extract
+from sentinela.operators.cleaning import clean_strings
+from sentinela.plans.extract import filtered_extract, read_table
 from sentinela.plans.surveillance import age_band
 
 KEY = model.KEY
-CATEGORICAL = ["co_imuno", "ds_dose_imuno", "ds_estrategia_imuno", "ds_evento_adverso", "ds_sexo",
-               "ds_gestante", "ds_tipo_atendimento", "ds_atendimento_medico", "ds_profissional_saude"]
-DERIVED = ["faixa_etaria"]
-HELD_OUT_PERCENT = 20
+CATEGORICAL = ["co_imuno", "ds_dose_imuno", "ds_estrategia_imuno", "ds_evento_adverso", "ds_sexo", "ds_gestante",
+               "ds_tipo_atendimento", "ds_atendimento_medico", "ds_profissional_saude"]
+FIRST_SCORED = "2024-01-01"
+VECTOR_LENGTH = 1 << 14
+AGE_STEP = 5
 
 
-def risk_features(extract: DataFrame) -> DataFrame:
-    """Label, split side and model inputs per keyed row."""
-    disease = F.col("ds_doencas_pre_existentes")
+def report_features(extract: DataFrame) -> DataFrame:
+    """Per notification: its earliest date and its ``field=value`` tokens.
+
+    Rows are reduced to distinct tokens before the shuffle, so a notification
+    with very many rows stays small.
+    """
     age = age_years("nu_idade")
-    return extract.where(F.col(KEY).isNotNull()).select(
-        KEY,
-        is_severe("ds_encerramento_grave").cast("double").alias("rotulo"),
-        (F.pmod(F.xxhash64(KEY), F.lit(100)) < HELD_OUT_PERCENT).alias("teste"),
-        *[F.coalesce(F.col(c), F.lit("(ausente)")).alias(c) for c in CATEGORICAL],
-        F.coalesce(age_band(age), F.lit("(ausente)")).alias("faixa_etaria"),
-        F.coalesce(age, F.lit(-1)).cast("double").alias("idade"),
-        age.isNull().cast("double").alias("idade_ausente"),
-        (disease.isNotNull() & (disease != "")).cast("double").alias("doenca_previa"))
-
-
-def risk_pipeline() -> Pipeline:
-    """Index and one-hot the categories and age bands, then fit a
-    regularised logistic regression."""
-    categories = CATEGORICAL + DERIVED
-    indexed = [f"{c}_idx" for c in categories]
-    encoded = [f"{c}_vec" for c in categories]
-    stages = [StringIndexer(inputCols=categories, outputCols=indexed, handleInvalid="keep",
-                            stringOrderType="frequencyDesc"),
-              OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-              VectorAssembler(inputCols=[*encoded, "idade", "idade_ausente", "doenca_previa"],
-                              outputCol="features"),
-              LogisticRegression(featuresCol="features", labelCol="rotulo", regParam=0.01,
-                                 elasticNetParam=0.0, maxIter=50)]
-    return Pipeline(stages=stages)
-
-
-def fit_risk_model(features: DataFrame) -> PipelineModel:
-    return risk_pipeline().fit(features.where(~F.col("teste")))
-
-
-def score(fitted: PipelineModel, features: DataFrame) -> DataFrame:
-    """Every keyed row with its side of the split, observed label and
-    predicted probability of closing as severe."""
-    scored = fitted.transform(features)
-    return scored.select(KEY, F.when(F.col("teste"), "teste").otherwise("treino").alias("conjunto"),
-                         "rotulo", vector_to_array("probability")[1].alias("probabilidade_grave"))
-
-
-def score_held_out(fitted: PipelineModel, features: DataFrame) -> DataFrame:
-    """The held-out rows only, for evaluating the model."""
-    return score(fitted, features.where(F.col("teste")))
+    tokens = [F.concat(F.lit(f"{c}="), F.lower(F.trim(c))) for c in CATEGORICAL]
+    tokens += [F.concat(F.lit("idade="), F.floor(age / AGE_STEP).cast("string")), F.concat(F.lit("faixa="), age_band(age))]
+    rows = extract.where(F.col(KEY).isNotNull())
+    dates = rows.groupBy(KEY).agg(F.min(parse_dmy("dt_notificacao")).alias("data"))
+    words = rows.select(KEY, F.explode(F.array_compact(F.array(F.lit("relato"), *tokens))).alias("token"))
+    return dates.join(words.groupBy(KEY).agg(F.array_sort(F.collect_set("token")).alias("tokens")), KEY)
+
+
+def confirmed_outcomes(forms: DataFrame) -> DataFrame:
+    """Per notification, whether its latest follow-up form confirms it as severe; NULL while open."""
+    latest = forms.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
+        F.max_by("ds_encerramento_confirmado", "acompanhamento_id").alias("desfecho"))
+    return latest.select(KEY, F.when(F.col("desfecho").isNotNull(), is_severe("desfecho")).alias("grave_confirmado"))
+
+
+def fit_risk_model(known: DataFrame) -> LogisticRegressionModel:
+    """Fit on ``vetor`` and ``grave_confirmado``."""
+    return LogisticRegression(featuresCol="vetor", labelCol="rotulo", regParam=0.001, maxIter=50).fit(
+        known.select("vetor", F.col("grave_confirmado").cast("double").alias("rotulo")))
+
+
+def severity_risk(extract: DataFrame, forms: DataFrame, first_scored: str = FIRST_SCORED) -> DataFrame:
+    """The risk of each notification dated ``first_scored`` or later, with its outcome if known.
+
+    Only earlier notifications are learned from.  Without any known outcome
+    among them the risk is NULL.
+    """
+    reports = report_features(extract).join(confirmed_outcomes(forms), KEY, "left")
+    vectors = HashingTF(inputCol="tokens", outputCol="vetor", numFeatures=VECTOR_LENGTH, binary=True).transform(reports)
+    cut = F.lit(first_scored).cast("date")
+    known = vectors.where((F.col("data") < cut) & F.col("grave_confirmado").isNotNull())
+    scored = vectors.where(F.col("data") >= cut)
+    if known.isEmpty():
+        return scored.select(KEY, F.lit(None).cast("double").alias("risco"), "grave_confirmado")
+    return fit_risk_model(known).transform(scored).select(
+        KEY, vector_to_array("probability")[1].alias("risco"), "grave_confirmado")
 
 
 def severity_risk_model_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    features = risk_features(filtered_extract(spark, source_dir))
-    return score(fit_risk_model(features), features)
+    forms = clean_strings(read_table(spark, source_dir, "esavi_acompanhamentos"))
+    return severity_risk(filtered_extract(spark, source_dir), forms)

@@ -112,23 +112,25 @@ def test_approx_top_values_within_bounds(spark, extract):
 
 def test_risk_model_learns_a_planted_signal(spark):
     rng = random.Random(5)
-    rows = []
+    reports, forms = [], []
     for i in range(3000):
-        vaccine = rng.choice(["A", "B", "C"])
-        age = rng.randint(0, 90)
+        vaccine, age = rng.choice(["A", "B", "C"]), rng.randint(0, 90)
         odds = 0.1 + (0.4 if vaccine == "A" else 0.0) + (0.35 if age >= 60 else 0.0)
-        severe = rng.random() < odds
-        rows.append((f"N{i}", vaccine, str(age), "Sim" if severe else "Nao"))
-    # Odd rows: missing key, missing fields and unreadable ages.
-    rows += [(None, "A", "70", "Sim"), ("N-x", None, "NA", None), ("N-y", "B", "trinta", "Nao")]
-    df = spark.createDataFrame(rows, "nu_notificacao string, co_imuno string, nu_idade string, "
-                                     "ds_encerramento_grave string")
+        reports.append((f"N{i}", "01012023" if i % 2 else "01022024", vaccine, str(age)))
+        forms.append((i, f"N{i}", "Sim" if rng.random() < odds else "Nao"))
+    # Odd rows: no key, no fields, an unreadable age, an open case, and a later form that overrules an earlier one.
+    reports += [(None, "01012024", "A", "70"), ("N-x", "01012024", None, "NA"), ("N-y", "01012024", "B", "trinta")]
+    forms += [(9000, "N-x", None), (9001, "N-y", "Sim"), (9002, "N-y", "Nao"), (9003, None, "Sim")]
+    df = spark.createDataFrame(reports, "nu_notificacao string, dt_notificacao string, co_imuno string, nu_idade string")
     for c in risk.CATEGORICAL:
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast("string"))
-    df = df.withColumn("ds_doencas_pre_existentes", F.lit(None).cast("string"))
-    features = risk.risk_features(df)
-    scored = risk.score_held_out(risk.fit_risk_model(features), features)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="probabilidade_grave", labelCol="rotulo").evaluate(scored)
-    assert auc > 0.75
-    assert scored.where(F.col("nu_notificacao").isNull()).count() == 0
+    forms = spark.createDataFrame(
+        forms, "acompanhamento_id long, nu_notificacao string, ds_encerramento_confirmado string")
+    scored = risk.severity_risk(df, forms).cache()
+    known = scored.where("grave_confirmado IS NOT NULL").withColumn("rotulo", F.col("grave_confirmado").cast("double"))
+    assert BinaryClassificationEvaluator(rawPredictionCol="risco", labelCol="rotulo").evaluate(known) > 0.75
+    got = {r.nu_notificacao: r.grave_confirmado for r in scored.collect()}
+    assert len(got) == scored.count() == 1502 and got["N-x"] is None and got["N-y"] is False
+    assert risk.severity_risk(df, forms, "2000-01-01").where("risco IS NOT NULL").isEmpty()
+
