@@ -99,6 +99,8 @@ def resume_delivery_ingest(spark: SparkSession, base_evento: DataFrame, remessas
         pending = pending[:max_files]
     step = files_per_commit or max(len(pending), 1)
     parsed = parse_deliveries(remessas)
+    if pending:
+        parsed[1].where(F.col("remessa_id").isin(pending)).write.parquet(new_folder(f"{state_dir}/quarentena", "v"))
     for start in range(0, len(pending), step):
         group = pending[start:start + step]
         records = parsed[0].where(F.col("remessa_id").isin(group))
@@ -125,12 +127,15 @@ def ingest_new_archives(spark: SparkSession, pacotes: DataFrame, state_dir: str)
     record them.  Returns one row per archive with its state and records."""
     ledger_path = f"{state_dir}/ledger"
     ledger = read_ledger(spark, ledger_path)
-    new = pacotes if ledger is None else pacotes.join(ledger.select("pacote_id"), "pacote_id", "left_anti")
+    # An archive that could not be read is tried again: it may have been repaired.
+    new = pacotes if ledger is None else pacotes.join(
+        ledger.where(F.col("estado") == "carregado").select("pacote_id"), "pacote_id", "left_anti")
     names = new.select("pacote_id", "arquivo")
     if names.isEmpty():
         return _archive_report(spark, ledger_path)
-    rows, _, status = read_zipped_csv(new)
+    rows, rejects, status = read_zipped_csv(new)
     batch = f"lote-{uuid.uuid4().hex}"
+    rejects.write.parquet(f"{state_dir}/rejeitados/{batch}")
     filtered = drop_junk(clean_extract(rows.select("pacote_id", *model.EXTRACT_COLUMNS)))
     staged = f"{state_dir}/extrato/{batch}"
     filtered.write.parquet(staged)
@@ -153,18 +158,21 @@ def _archive_report(spark: SparkSession, ledger_path: str) -> DataFrame:
     final = read_ledger(spark, ledger_path)
     if final is None:
         return spark.createDataFrame([], "pacote_id bigint, arquivo string, estado string, registros bigint")
-    return final.groupBy("pacote_id").agg(F.first("arquivo").alias("arquivo"), F.first("estado").alias("estado"),
+    # "carregado" sorts before "ilegivel": a later success outranks earlier failures.
+    return final.groupBy("pacote_id").agg(F.min("arquivo").alias("arquivo"), F.min("estado").alias("estado"),
                                           F.sum("registros").alias("registros"))
 
 
 # ---- queries over a folder of tables -------------------------------------------------
 
-def resume_delivery_ingest_query(spark: SparkSession, source_dir: str) -> DataFrame:
+def resume_delivery_ingest_query(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Pass the same ``state_dir`` again to go on where an earlier run stopped."""
     base = entity(drop_junk(clean_extract(read_extract(spark, source_dir))), "evento")
     remessas = read_table(spark, source_dir, "esavi_remessas")
-    return resume_delivery_ingest(spark, base, remessas, fresh_dir(spark, "entregas"))
+    return resume_delivery_ingest(spark, base, remessas, state_dir or fresh_dir(spark, "entregas"))
 
 
-def ingest_new_archives_query(spark: SparkSession, source_dir: str) -> DataFrame:
+def ingest_new_archives_query(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Pass the same ``state_dir`` again to load only archives that arrived since."""
     return ingest_new_archives(spark, read_table(spark, source_dir, "esavi_pacotes"),
-                               fresh_dir(spark, "pacotes"))
+                               state_dir or fresh_dir(spark, "pacotes"))

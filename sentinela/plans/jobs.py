@@ -75,9 +75,9 @@ def load_entity_tables_from_zip(spark: SparkSession, pacotes: DataFrame, namespa
     return store_entities(spark, drop_junk(clean_extract(extract)), namespace, fmt, stage=True)
 
 
-def create_entity_tables(spark: SparkSession, extract: DataFrame, namespace: str,
+def create_entity_tables(spark: SparkSession, extract: DataFrame, namespace: str | None = None,
                          fmt: str = "parquet") -> DataFrame:
-    """Create the namespace and the typed entity tables when missing.
+    """Create the namespace (a new one if none is given) and the typed entity tables when missing.
 
     Nothing is created when the extract lacks a modelled column; the result
     is then empty.
@@ -86,6 +86,7 @@ def create_entity_tables(spark: SparkSession, extract: DataFrame, namespace: str
                if c not in extract.columns]
     if missing:
         return spark.createDataFrame([], "tabela string, posicao int, coluna string, tipo string")
+    namespace = run_namespace(spark, "esavi_modelo", namespace)
     catalog.create_entity_tables(spark, namespace, fmt)
     return catalog.describe_tables(spark, namespace, model.ENTITY_NAMES)
 
@@ -96,7 +97,9 @@ def store_evento_by_year(spark: SparkSession, evento: DataFrame, table: str, fmt
     Yearly reports filtering on ``ano`` then read only their partitions.
     """
     typed = conform_types(evento)
-    catalog.overwrite_table(typed.withColumn("ano", F.year("dt_notificacao")), table, fmt, ["ano"])
+    # Rebalancing by year gathers each year's rows in few files and still splits the large years.
+    dated = typed.withColumn("ano", F.year("dt_notificacao")).hint("rebalance", "ano")
+    catalog.overwrite_table(dated, table, fmt, ["ano"])
     return (spark.table(table).groupBy("ano").agg(F.count(F.lit(1)).alias("linhas"))
             .orderBy(F.col("ano").desc_nulls_last()))
 
@@ -131,22 +134,30 @@ def upsert_deliveries(base: DataFrame, delivered: DataFrame) -> DataFrame:
     return merged.drop(ORDER)
 
 
-def archive_extract_overlap(archive_rows: DataFrame, filtered: DataFrame) -> DataFrame:
-    """Per readable archive: records, distinct keys and keys the extract holds."""
+def archive_extract_overlap(archive_rows: DataFrame, status: DataFrame, filtered: DataFrame) -> DataFrame:
+    """Per readable archive: records, distinct keys and keys the extract holds; zeros for one without records."""
     keyed = archive_rows.select("pacote_id", clean_text(model.KEY).alias(model.KEY))
     known = filtered.where(F.col(model.KEY).isNotNull()).select(model.KEY).distinct() \
         .withColumn("_known", F.lit(True))
     per_key = (keyed.groupBy("pacote_id", model.KEY).agg(F.count(F.lit(1)).alias("n"))
                .join(known, model.KEY, "left"))
-    return per_key.groupBy("pacote_id").agg(
+    counts = per_key.groupBy("pacote_id").agg(
         F.sum("n").alias("registros"), F.count(model.KEY).alias("chaves"),
         F.count_if(F.col(model.KEY).isNotNull() & F.col("_known").isNotNull()).alias("ja_no_extrato"))
+    return status.where(F.col("estado") == "completo").select("pacote_id").join(counts, "pacote_id", "left").select(
+        "pacote_id", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("registros", "chaves", "ja_no_extrato")])
 
 
 # ---- queries over a folder of tables -------------------------------------------------
 
-def run_namespace(spark: SparkSession, purpose: str) -> str:
-    """A namespace of its own for one run, stored under the checkpoint folder."""
+def run_namespace(spark: SparkSession, purpose: str, namespace: str | None = None) -> str:
+    """The given namespace, or a new one for this run, stored under the checkpoint folder.
+
+    Pass the same namespace again to replace what an earlier run stored there.
+    """
+    if namespace:
+        catalog.ensure_database(spark, namespace)
+        return namespace
     folder = fresh_dir(spark, purpose)
     name = f"{purpose}_{folder.rsplit('/', 1)[-1][:12]}"
     catalog.ensure_database(spark, name, folder)
@@ -165,46 +176,63 @@ def zip_members_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return zip_members(_pacotes(spark, source_dir))
 
 
-def read_zipped_csv_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_zipped_csv(_pacotes(spark, source_dir))[0]
+def store_rejects(rejects: DataFrame, namespace: str, table: str) -> DataFrame:
+    """Keep records that could not be parsed in a table, so that none is lost."""
+    catalog.overwrite_table(rejects, _full(namespace, table))
+    return rejects.sparkSession.table(_full(namespace, table))
+
+
+def read_zipped_csv_query(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
+    """The archives' records; those with a wrong field count are stored in ``registros_rejeitados``."""
+    rows, rejects, _ = read_zipped_csv(_pacotes(spark, source_dir))
+    store_rejects(rejects, run_namespace(spark, "esavi_zip", namespace), "registros_rejeitados")
+    return rows
 
 
-def parse_delivery_lines_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return parse_deliveries(_remessas(spark, source_dir))[0]
+def parse_delivery_lines_query(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
+    """The delivered records; malformed ones are stored in ``remessas_quarentena``."""
+    rows, quarantine = parse_deliveries(_remessas(spark, source_dir))
+    store_rejects(quarantine, run_namespace(spark, "esavi", namespace), "remessas_quarentena")
+    return rows
 
 
-def delivery_quarantine_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return parse_deliveries(_remessas(spark, source_dir))[1]
+def delivery_quarantine_query(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
+    """The malformed records of all delivery files, read back from ``remessas_quarentena``."""
+    quarantine = parse_deliveries(_remessas(spark, source_dir))[1]
+    return store_rejects(quarantine, run_namespace(spark, "esavi", namespace), "remessas_quarentena")
 
 
-def load_entity_tables_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_entity_tables(spark, read_extract(spark, source_dir), run_namespace(spark, "esavi"))
+def load_entity_tables_query(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
+    return load_entity_tables(spark, read_extract(spark, source_dir), run_namespace(spark, "esavi", namespace))
 
 
-def load_entity_tables_from_zip_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_entity_tables_from_zip(spark, _pacotes(spark, source_dir), run_namespace(spark, "esavi_zip"))
+def load_entity_tables_from_zip_query(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
+    return load_entity_tables_from_zip(spark, _pacotes(spark, source_dir), run_namespace(spark, "esavi_zip", namespace))
 
 
-def create_entity_tables_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return create_entity_tables(spark, read_extract(spark, source_dir), run_namespace(spark, "esavi_modelo"))
+def create_entity_tables_query(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
+    return create_entity_tables(spark, read_extract(spark, source_dir), namespace)
 
 
-def store_evento_by_year_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    namespace = run_namespace(spark, "esavi")
+def store_evento_by_year_query(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
+    namespace = run_namespace(spark, "esavi", namespace)
     evento = entity(drop_junk(clean_extract(read_extract(spark, source_dir))), "evento")
     return store_evento_by_year(spark, evento, _full(namespace, "evento_por_ano"))
 
 
-def refresh_report_tables_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    namespace = run_namespace(spark, "esavi")
-    load_entity_tables(spark, read_extract(spark, source_dir), namespace)
+def refresh_report_tables_query(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
+    """The reports from the namespace's stored evento table, which is loaded only where it is missing."""
+    namespace = run_namespace(spark, "esavi", namespace)
+    if not spark.catalog.tableExists(_full(namespace, "evento")):
+        evento = entity(drop_junk(clean_extract(read_extract(spark, source_dir))), "evento")
+        catalog.overwrite_table(evento, _full(namespace, "evento"))
     return refresh_report_tables(spark, namespace)
 
 
-def upsert_deliveries_query(spark: SparkSession, source_dir: str) -> DataFrame:
+def upsert_deliveries_query(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
     base = entity(drop_junk(clean_extract(read_extract(spark, source_dir))), "evento")
     records, quarantine = parse_deliveries(_remessas(spark, source_dir))
-    namespace = run_namespace(spark, "esavi")
+    namespace = run_namespace(spark, "esavi", namespace)
     catalog.overwrite_table(quarantine, _full(namespace, "remessas_quarentena"))
     merged = upsert_deliveries(base, clean_deliveries(records))
     catalog.overwrite_table(merged, _full(namespace, "evento_atualizado"))
@@ -212,5 +240,5 @@ def upsert_deliveries_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def archive_extract_overlap_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = read_zipped_csv(_pacotes(spark, source_dir))[0]
-    return archive_extract_overlap(rows, drop_junk(clean_extract(read_extract(spark, source_dir))))
+    rows, _, status = read_zipped_csv(_pacotes(spark, source_dir))
+    return archive_extract_overlap(rows, status, drop_junk(clean_extract(read_extract(spark, source_dir))))

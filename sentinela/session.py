@@ -7,6 +7,7 @@ an explicit location.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,13 +17,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
     When ``spark.checkpoint.dir`` is unset, a folder under the catalog's
-    warehouse (shared storage wherever tables live) is set as the checkpoint
-    folder, so jobs never fall back to a machine-local temporary folder.
+    warehouse is used and a warning names the setting: the default warehouse is
+    a local folder, which other machines cannot see.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        logging.getLogger(__name__).warning(
+            "spark.checkpoint.dir is not set; keeping intermediate results under %s", warehouse)
         sc.setCheckpointDir(f"{warehouse}/_sentinela_checkpoints")
         folder = sc.getCheckpointDir()
     return folder.rstrip("/")
@@ -33,20 +36,6 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/sentinela/{purpose}/{uuid.uuid4().hex}"
 
 
-def spread_if_narrow(df):
-    """Round-robin a scan over the session's cores when it yields fewer
-    partitions than cores (a few large row groups).
-
-    CPU-heavy per-row work such as text cleaning then uses every core.  A
-    large input already has more partitions than cores and is returned as
-    is, so no shuffle is added where the data is big.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def materialize(df, purpose: str):
     """Compute ``df`` once and cut its lineage at the session's checkpoint folder.
 

@@ -1,10 +1,7 @@
-"""Plain delimited files and small local frames as DataFrames."""
+"""Plain delimited files as DataFrames."""
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,11 +27,3 @@ def read_delimited(spark: SparkSession, path: str, sep: str = "|", encoding: str
     elif isinstance(schema, StructType) and CORRUPT not in schema.fieldNames():
         schema = StructType(schema.fields).add(CORRUPT, "string")
     return reader.schema(schema).csv(path)
-
-
-def from_pandas(spark: SparkSession, frame: pd.DataFrame, schema: StructType | str | None = None) -> DataFrame:
-    """A small local frame as a DataFrame; NaN and None both become NULL."""
-    cleaned = frame.astype(object).where(frame.notna(), None)
-    rows = [tuple(None if isinstance(v, float) and math.isnan(v) else v for v in r)
-            for r in cleaned.itertuples(index=False)]
-    return spark.createDataFrame(rows, schema or list(frame.columns))

@@ -135,9 +135,9 @@ def test_ingest_new_archives_after_partial_run(spark, small):
 
 
 def test_archive_overlap_counts(spark, small):
-    rows, _, _ = read_zipped_csv(read_table(spark, small, "esavi_pacotes"))
+    rows, _, status = read_zipped_csv(read_table(spark, small, "esavi_pacotes"))
     filtered = drop_junk(clean_extract(read_extract(spark, small)))
-    out = jobs.archive_extract_overlap(rows, filtered).collect()
+    out = jobs.archive_extract_overlap(rows, status, filtered).collect()
     known = {r.nu_notificacao for r in filtered.select("nu_notificacao").collect()}
     keys = {}
     for r in clean_extract(rows.select("pacote_id", "nu_notificacao")).collect():

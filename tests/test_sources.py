@@ -187,18 +187,11 @@ def test_zipped_and_plain_give_the_same_rows(spark, tmp_path):
     assert {(r.a, r.b, r.c) for r in rows.collect()} == plain
 
 
-def test_from_pandas_maps_missing_to_null(spark):
-    import numpy as np
-    import pandas as pd
-    from sentinela.sources.files import from_pandas
-    frame = pd.DataFrame({"a": ["x", None, np.nan], "b": [1.0, np.nan, 3.0]})
-    got = [tuple(r) for r in from_pandas(spark, frame, "a string, b double").collect()]
-    assert got == [("x", 1.0), (None, None), (None, 3.0)]
-
-
 def test_cast_inferred(spark):
     from sentinela.operators.profiling import cast_inferred
-    df = spark.createDataFrame([("1", "1.5", "NA", "x"), ("NA", "2", "", "1")], "a string, b string, c string, d string")
+    long = "12345678901234567890123"
+    df = spark.createDataFrame([("1", "1.5", "NA", "x", long), ("NA", "2", "", "1", "7")],
+                               "a string, b string, c string, d string, e string")
     out = cast_inferred(df)
-    assert [f.dataType.simpleString() for f in out.schema.fields] == ["bigint", "double", "double", "string"]
-    assert [tuple(r) for r in out.collect()] == [(1, 1.5, None, "x"), (None, 2.0, None, "1")]
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["bigint", "double", "double", "string", "string"]
+    assert [tuple(r) for r in out.collect()] == [(1, 1.5, None, "x", long), (None, 2.0, None, "1", "7")]

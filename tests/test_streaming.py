@@ -47,10 +47,10 @@ def test_stop_and_restart_give_the_batch_results(spark, small):
     base = entity(drop_junk(clean_extract(read_extract(spark, small))), "evento")
     for upto in (1, len(parts)):
         _stage(parts, schema, source, upto)
-        parsed, quarantine = streaming.stream_parse_deliveries(spark, (source, None), states["parse"])
-        annual = streaming.stream_annual_volume(spark, (source, None), states["annual"])
-        weekly, late = streaming.stream_weekly_severe_counts(spark, (source, None), states["weekly"])
-        current = streaming.stream_upsert_current_state(spark, base, (source, None), states["upsert"])
+        parsed, quarantine = streaming.stream_parse_deliveries(spark, source, states["parse"])
+        annual = streaming.stream_annual_volume(spark, source, states["annual"])
+        weekly, late = streaming.stream_weekly_severe_counts(spark, source, states["weekly"])
+        current = streaming.stream_upsert_current_state(spark, base, source, states["upsert"])
 
     remessas = read_table(spark, small, "esavi_remessas")
     records, expected_quarantine = parse_deliveries(remessas)
@@ -62,7 +62,7 @@ def test_stop_and_restart_give_the_batch_results(spark, small):
         F.count(F.lit(1)).alias("registros"))
     assert _multiset(annual) == _multiset(expected_annual)
 
-    dated = cleaned.withColumn("d", parse_dmy("dt_notificacao")).where(F.col("d").isNotNull())
+    dated = clean_extract(records).withColumn("d", parse_dmy("dt_notificacao")).where(F.col("d").isNotNull())
     age = F.datediff(F.to_date(F.from_utc_timestamp("recebido_em", "UTC")), F.col("d"))
     expected_weekly = (dated.where(age <= 60).groupBy(monday_of("d").alias("semana"),
                                                       severity_label().alias("condicao_grave"))
