@@ -21,6 +21,8 @@ ALPHABET = LOWER + UPPER + "0123456789+/_=-"
 TOKEN = "A-Za-z0-9+/_=-"
 SHORTEST = 16
 LEAST_RATIO = 10.0
+#: How many sightings the general frequency of a character weighs.
+BACKOFF = 10
 RANDOM_SAMPLES = 20_000
 TEXT_SAMPLES = 2_000
 
@@ -51,8 +53,9 @@ def fit_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios (random over ordinary) for each pair of characters of the alphabet, row by row.
 
     ``samples`` has a string ``value`` and a boolean ``random``.  Only the
-    counts of character pairs reach the driver.  Every pair counts once more
-    than it was seen, so a model without samples is uniform.
+    counts of character pairs reach the driver.  A character that seldom or
+    never follows another is judged by how common it is anywhere, and a model
+    without samples is uniform.
     """
     letters = F.split("value", "")
     pairs = samples.select("random", F.explode(F.transform(
@@ -60,11 +63,15 @@ def fit_ratios(samples: DataFrame) -> list[float]:
         lambda i: F.concat(F.get(letters, i - 1), F.get(letters, i)))).alias("pair"))
     counts = {(r.random, r.pair): r["count"] for r in pairs.where(
         F.col("pair").rlike(f"^[{TOKEN}]{{2}}$")).groupBy("random", "pair").count().collect()}
-    size = len(ALPHABET)
-    total = {(kind, a): size + sum(counts.get((kind, a + b), 0) for b in ALPHABET)
-             for kind in (True, False) for a in ALPHABET}
-    chance = lambda kind, a, b: (counts.get((kind, a + b), 0) + 1) / total[kind, a]
-    return [math.log(chance(True, a, b) / chance(False, a, b)) for a in ALPHABET for b in ALPHABET]
+    chance = {}
+    for kind in (True, False):
+        seen = {a: sum(counts.get((kind, a + b), 0) for b in ALPHABET) for a in ALPHABET}
+        common = {b: sum(counts.get((kind, a + b), 0) for a in ALPHABET) + 1 for b in ALPHABET}
+        for a in ALPHABET:
+            for b in ALPHABET:
+                anywhere = common[b] / sum(common.values())
+                chance[kind, a, b] = (counts.get((kind, a + b), 0) + BACKOFF * anywhere) / (seen[a] + BACKOFF)
+    return [math.log(chance[True, a, b] / chance[False, a, b]) for a in ALPHABET for b in ALPHABET]
 
 
 def log_ratio(token: Column, ratios: list[float]) -> Column:
