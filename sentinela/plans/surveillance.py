@@ -135,12 +135,21 @@ def age_band(age: Column) -> Column:
     return out
 
 
+def _per_key(rows: DataFrame, groups: list[str], flag: str, *more: Column) -> DataFrame:
+    """One row per group and notification, flagged if any of its rows is.
+
+    Plain counts then do for several measures what distinct counts would need
+    a copy of every row for.
+    """
+    return rows.groupBy(*groups, KEY).agg(F.bool_or(flag).alias(flag), *more)
+
+
 def severity_by_age_band(raw: DataFrame) -> DataFrame:
     rows = _raw_keyed(raw).select(
         KEY, age_band(age_years("nu_idade")).alias("faixa"),
         is_severe(clean_text("ds_encerramento_grave")).alias("_severe"))
-    counts = rows.groupBy("faixa").agg(F.count_distinct(KEY).alias("notificacoes"),
-                                       _keys_where(F.col("_severe")).alias("graves"))
+    counts = _per_key(rows, ["faixa"], "_severe").groupBy("faixa").agg(
+        F.count(F.lit(1)).alias("notificacoes"), F.count_if("_severe").alias("graves"))
     return counts.withColumn("percentual_grave", percent_share("graves", "notificacoes"))
 
 
@@ -151,8 +160,9 @@ def lot_signal_counts(extract: DataFrame) -> DataFrame:
                     is_severe("ds_encerramento_grave").alias("_severe"),
                     parse_dmy("dt_notificacao").alias("_date"))
             .where(F.col("lote") != ""))
-    return rows.groupBy("co_imuno", "lote").agg(
-        F.count_distinct(KEY).alias("notificacoes"), _keys_where(F.col("_severe")).alias("graves"),
+    keyed = _per_key(rows, ["co_imuno", "lote"], "_severe", F.min("_date").alias("_date"))
+    return keyed.groupBy("co_imuno", "lote").agg(
+        F.count(F.lit(1)).alias("notificacoes"), F.count_if("_severe").alias("graves"),
         F.min("_date").alias("primeira_notificacao"))
 
 
@@ -292,8 +302,8 @@ def notified_outside_residence(localidade: DataFrame) -> DataFrame:
     rows = localidade.where(F.col(KEY).isNotNull()).select(
         KEY, F.upper(strip_whitespace("no_estado")).alias("no_estado"),
         (home.isNotNull() & where.isNotNull() & (home != where)).alias("_outside"))
-    return rows.groupBy("no_estado").agg(F.count_distinct(KEY).alias("notificacoes"),
-                                         _keys_where(F.col("_outside")).alias("fora"))
+    return _per_key(rows, ["no_estado"], "_outside").groupBy("no_estado").agg(
+        F.count(F.lit(1)).alias("notificacoes"), F.count_if("_outside").alias("fora"))
 
 
 def deaths_by_vaccine_year(extract: DataFrame) -> DataFrame:
@@ -308,8 +318,8 @@ def pregnant_reports_by_vaccine(extract: DataFrame) -> DataFrame:
     pregnant = text.contains("trimestre") | text.contains("idade gestacional")
     rows = (extract.where(F.col(KEY).isNotNull() & F.col("co_imuno").isNotNull() & pregnant)
             .select(KEY, "co_imuno", is_severe("ds_encerramento_grave").alias("_severe")))
-    return rows.groupBy("co_imuno").agg(F.count_distinct(KEY).alias("gestantes"),
-                                        _keys_where(F.col("_severe")).alias("graves"))
+    return _per_key(rows, ["co_imuno"], "_severe").groupBy("co_imuno").agg(
+        F.count(F.lit(1)).alias("gestantes"), F.count_if("_severe").alias("graves"))
 
 
 # ---- queries over a folder of tables -------------------------------------------------
