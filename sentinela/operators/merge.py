@@ -29,6 +29,11 @@ def latest_per_key(records: DataFrame, key: str, order: list[str], values: list[
     return best.select(key, ORDER, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def latest_rows(records: DataFrame, key: str, order: list[str], values: list[str]) -> DataFrame:
+    """The winning record of each key with its ``order`` columns, ready to be stored and merged later."""
+    return latest_per_key(records, key, order, values).select(key, *values, f"{ORDER}.*")
+
+
 def with_no_delivery(base: DataFrame, order_type: str) -> DataFrame:
     """Base rows carry an empty ordering key: any delivery outranks them."""
     return base.withColumn(ORDER, F.lit(None).cast(order_type))

@@ -1,8 +1,10 @@
 """Incremental loads that survive stops: delivery files and new archives.
 
 Both jobs keep a ledger under a caller-given state folder.  Deliveries are
-merged with the latest-arrival-wins rule, which commutes, so the stored table
-after any sequence of stops and restarts equals one uninterrupted run.
+merged with the latest-arrival-wins rule, which commutes, so the table after
+any sequence of stops and restarts equals one uninterrupted run.  A commit
+stores only the winning record of each delivered key; readers merge them with
+the base table, which is never rewritten.
 """
 
 from __future__ import annotations
@@ -14,15 +16,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentinela import model
-from sentinela.operators.merge import ORDER, apply_latest, with_no_delivery
+from sentinela.operators.merge import ORDER, apply_latest, latest_rows, with_no_delivery
 from sentinela.plans.extract import clean_extract, drop_junk, entity, read_extract, read_table
 from sentinela.plans.jobs import DELIVERY_ORDER, DELIVERY_ORDER_TYPE, clean_deliveries
-from sentinela.session import fresh_dir
+from sentinela.session import fresh_dir, materialize
 from sentinela.sources.archives import read_zipped_csv
 from sentinela.sources.deliveries import delivery_files, parse_deliveries
-from sentinela.sources.ledger import append_ledger, new_folder, read_ledger
+from sentinela.sources.ledger import append_ledger, read_ledger
 
-STATE_LEDGER_SCHEMA = "versao int, caminho string, remessa_id bigint, gravado_em timestamp"
+EVENTO_VALUES = [c for c in model.entity_columns("evento") if c != model.KEY]
 ARCHIVE_LEDGER_SCHEMA = ("pacote_id bigint, arquivo string, estado string, registros bigint, "
                          "lote string, gravado_em timestamp")
 
@@ -31,32 +33,14 @@ def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def current_state_path(spark: SparkSession, state_dir: str) -> str | None:
-    """Folder of the last committed version; None while only the base exists."""
+def stored_evento(spark: SparkSession, state_dir: str, base_evento: DataFrame) -> DataFrame:
+    """The evento table after all committed deliveries."""
+    base = base_evento.select(*model.entity_columns("evento"))
     ledger = read_ledger(spark, f"{state_dir}/ledger")
     if ledger is None:
-        return None
-    row = ledger.orderBy(F.col("versao").desc()).select("caminho").first()
-    return row.caminho if row else None
-
-
-def _state(spark: SparkSession, base_evento: DataFrame, path: str | None) -> DataFrame:
-    if path is None:
-        cols = model.entity_columns("evento")
-        return with_no_delivery(base_evento.select(*cols), DELIVERY_ORDER_TYPE)
-    return spark.read.parquet(path)
-
-
-def stored_evento(spark: SparkSession, state_dir: str, base_evento: DataFrame | None = None) -> DataFrame:
-    """The evento table as last committed, without the hidden ordering column.
-
-    Before any delivery file is applied the table is the base itself, which
-    must then be given.
-    """
-    path = current_state_path(spark, state_dir)
-    if path is None and base_evento is None:
-        raise ValueError("no delivery applied yet: pass the base evento table")
-    return _state(spark, base_evento, path).drop(ORDER)
+        return base
+    delivered = spark.read.parquet(f"{state_dir}/entregues").join(ledger.select("lote").distinct(), "lote", "left_semi")
+    return apply_latest(with_no_delivery(base, DELIVERY_ORDER_TYPE), delivered, model.KEY, DELIVERY_ORDER).drop(ORDER)
 
 
 def delivery_file_report(remessas: DataFrame, parsed: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
@@ -84,34 +68,27 @@ def resume_delivery_ingest(spark: SparkSession, base_evento: DataFrame, remessas
     Returns the per-file report.
     """
     ledger_path = f"{state_dir}/ledger"
-    ledger = read_ledger(spark, ledger_path)
-    entries = [] if ledger is None else ledger.select("versao", "caminho", "remessa_id").collect()
-    applied = {e.remessa_id for e in entries if e.remessa_id is not None}
-    # Version 0 is the base table itself, which every run receives: it is
-    # never copied, so the first commit is the first write of the table.
-    latest = max(entries, key=lambda e: e.versao, default=None)
-    version, current = (latest.versao, latest.caminho) if latest else (0, None)
-
-    files = [f.remessa_id for f in delivery_files(remessas)
-             .orderBy("recebido_em", "remessa_id").select("remessa_id").collect()]
-    pending = [f for f in files if f not in applied]
-    if max_files is not None:
-        pending = pending[:max_files]
-    step = files_per_commit or max(len(pending), 1)
-    parsed = parse_deliveries(remessas)
-    if pending:
-        parsed[1].where(F.col("remessa_id").isin(pending)).write.parquet(new_folder(f"{state_dir}/quarentena", "v"))
-    for start in range(0, len(pending), step):
-        group = pending[start:start + step]
-        records = parsed[0].where(F.col("remessa_id").isin(group))
-        merged = apply_latest(_state(spark, base_evento, current), clean_deliveries(records),
-                              model.KEY, DELIVERY_ORDER)
-        version += 1
-        path = new_folder(f"{state_dir}/estado", f"v{version}")
-        merged.write.parquet(path)
-        append_ledger(spark, ledger_path, [(version, path, rid, _now()) for rid in group],
-                      STATE_LEDGER_SCHEMA)
-        current = path
+    records, quarantine = parse_deliveries(remessas)
+    files, left = delivery_files(remessas), max_files
+    while left is None or left > 0:
+        ledger = read_ledger(spark, ledger_path)
+        pending = files if ledger is None else files.join(ledger, "remessa_id", "left_anti")
+        most = min((n for n in (left, files_per_commit) if n is not None), default=None)
+        if most is not None:
+            pending = pending.orderBy("recebido_em", "remessa_id").limit(most)
+        group = materialize(pending.select("remessa_id"), "pending deliveries")
+        if group.isEmpty():
+            break
+        batch = F.lit(uuid.uuid4().hex).alias("lote")
+        winners = latest_rows(clean_deliveries(records.join(group, "remessa_id", "left_semi")),
+                              model.KEY, DELIVERY_ORDER, EVENTO_VALUES)
+        winners.select("*", batch).write.mode("append").parquet(f"{state_dir}/entregues")
+        quarantine.join(group, "remessa_id", "left_semi").select("*", batch).write.mode("append").parquet(
+            f"{state_dir}/quarentena")
+        group.select(batch, "remessa_id", F.current_timestamp().alias("gravado_em")).coalesce(1).write.mode(
+            "append").parquet(ledger_path)
+        left = None if left is None else left - most
+    parsed = records, quarantine
     return delivery_file_report(remessas, parsed)
 
 

@@ -30,11 +30,6 @@ from sentinela.plans.reports import FIRST_YEAR, LAST_YEAR
 KEY = model.KEY
 
 
-def _keys_where(condition: Column) -> Column:
-    """Distinct notification numbers among rows meeting ``condition``."""
-    return F.count_distinct(F.when(condition, F.col(KEY)))
-
-
 def share_of_total(counts: DataFrame, count_column: str, name: str = "percentual") -> DataFrame:
     """Add each row's percentage of the column total.
 

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sentinela import model
 from sentinela.functions.dates import monday_of, parse_dmy, year_of
 from sentinela.functions.labels import severity_label
-from sentinela.operators.merge import ORDER, apply_latest, with_no_delivery
+from sentinela.operators.merge import ORDER, apply_latest, latest_rows, with_no_delivery
 from sentinela.plans.extract import clean_extract, drop_junk, entity, filtered_extract
 from sentinela.session import fresh_dir
 from sentinela.plans.jobs import DELIVERY_ORDER, DELIVERY_ORDER_TYPE, clean_deliveries
@@ -157,43 +157,24 @@ def stream_weekly_severe_counts(spark: SparkSession, source: str, state_dir: str
     return counts, late
 
 
-class UpsertSink:
-    """foreachBatch target that merges each batch into a versioned evento table.
+DELIVERED_SCHEMA = (", ".join(f"{c} string" for c in model.entity_columns("evento"))
+                    + ", recebido_em timestamp, remessa_id bigint, nu_linha int")
 
-    Before the first committed batch the table is the base itself, which
-    every run receives, so the base is never copied.
-    """
 
-    def __init__(self, state_dir: str, base_evento: DataFrame):
-        self.state_dir = state_dir
-        self.base = with_no_delivery(base_evento.select(*model.entity_columns("evento")), DELIVERY_ORDER_TYPE)
+def delivered_winners(batch: DataFrame) -> dict[str, DataFrame]:
+    """The latest record of each key in the batch: all that a commit has to store."""
+    records, quarantine = parse_deliveries(batch)
+    values = [c for c in model.entity_columns("evento") if c != model.KEY]
+    return {"entregues": latest_rows(clean_deliveries(records), model.KEY, DELIVERY_ORDER, values),
+            "quarentena": quarantine}
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        ledger = read_ledger(spark, f"{self.state_dir}/ledger")
-        if ledger is None:
-            return self.base
-        latest = ledger.orderBy(F.col("lote").desc(), F.col("gravado_em")).first()
-        return spark.read.parquet(latest.pasta)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ledger = read_ledger(spark, f"{self.state_dir}/ledger")
-        if ledger is not None and not ledger.where(F.col("lote") == batch_id).isEmpty():
-            return
-        records, quarantine = parse_deliveries(batch)
-        folder = new_folder(f"{self.state_dir}/estado", f"lote{batch_id}")
-        quarantine.write.parquet(f"{folder}-quarentena")
-        merged = apply_latest(self.current(spark), clean_deliveries(records), model.KEY, DELIVERY_ORDER)
-        merged.write.parquet(folder)
-        append_ledger(spark, f"{self.state_dir}/ledger", [(batch_id, folder, datetime.now(timezone.utc))],
-                      LEDGER_SCHEMA)
-
-
-def stream_upsert_current_state(spark: SparkSession, base_evento: DataFrame, source: str,
-                                state_dir: str) -> DataFrame:
-    sink = UpsertSink(state_dir, base_evento)
+def stream_upsert_current_state(spark: SparkSession, base_evento: DataFrame, source: str, state_dir: str) -> DataFrame:
+    """The evento table with all streamed deliveries merged in; the base table is never rewritten."""
+    sink = BatchSink(f"{state_dir}/saida", delivered_winners)
     run(delivery_stream(spark, source), sink, f"{state_dir}/checkpoint")
-    return sink.current(spark).drop(ORDER)
+    base = with_no_delivery(base_evento.select(*model.entity_columns("evento")), DELIVERY_ORDER_TYPE)
+    return apply_latest(base, sink.read(spark, "entregues", DELIVERED_SCHEMA), model.KEY, DELIVERY_ORDER).drop(ORDER)
 
 
 # ---- queries over a folder of tables -------------------------------------------------

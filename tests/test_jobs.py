@@ -111,7 +111,7 @@ def test_resume_after_stops_equals_one_run(spark, small):
     for _ in range(files):
         report = incremental.resume_delivery_ingest(spark, base, remessas, state, max_files=1)
     again = incremental.resume_delivery_ingest(spark, base, remessas, state)
-    assert _multiset(incremental.stored_evento(spark, state)) == expected
+    assert _multiset(incremental.stored_evento(spark, state, base)) == expected
     rows = again.collect()
     assert sorted(r.ordem for r in rows) == list(range(1, files + 1))
     assert _multiset(report) == _multiset(again)
