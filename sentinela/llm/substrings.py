@@ -153,9 +153,11 @@ def search_shard(table: pa.Table, length: int) -> pa.Table:
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """Spans of words (``row``, ``first``, ``last``) that repeat an earlier document, for texts by ``row`` and ``doc``."""
     spark = texts.sparkSession
-    pieces = find_pieces(texts, length)
-    shared = pieces.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
     folder = fresh_dir(spark, "pieces")
+    # Cutting texts costs more than reading the pieces again.
+    find_pieces(texts, length).write.parquet(f"{folder}/all")
+    pieces = spark.read.parquet(f"{folder}/all")
+    shared = pieces.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
     pieces.join(shared.select("anchor"), "anchor", "left_semi").write.parquet(f"{folder}/shared")
     pieces = spark.read.parquet(f"{folder}/shared")
 
