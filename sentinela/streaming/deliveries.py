@@ -44,7 +44,9 @@ def delivery_stream(spark: SparkSession, path: str) -> DataFrame:
     A batch takes every file that has arrived, because the lines of one
     delivery may be spread over several.
     """
-    return spark.readStream.schema(REMESSAS_SCHEMA).parquet(path)
+    # Spark streams from a plain path only if it is a folder, but from a
+    # pattern whatever it matches; this one matches the path itself.
+    return spark.readStream.schema(REMESSAS_SCHEMA).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 class BatchSink:

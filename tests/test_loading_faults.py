@@ -78,6 +78,11 @@ def test_records_of_a_file_without_header_are_set_aside(spark):
     assert sorted((r.nu_linha, r.motivo) for r in quarantine.collect()) == [(2, "sem cabecalho"), (3, "sem cabecalho")]
 
 
+def test_streams_read_a_table_held_in_one_file(spark, sf0001):
+    sent = parse_deliveries(spark.read.parquet(f"{sf0001}/esavi_remessas.parquet"))[0]
+    assert streaming.stream_parse_deliveries_query(spark, sf0001).count() == sent.count() > 0
+
+
 def test_streams_read_a_table_whose_deliveries_span_part_files(spark, tmp_path):
     lines = ["nu_notificacao|dt_notificacao|ds_encerramento_grave"] + [f"{i}|03/03/2025|Sim" for i in range(30)]
     lines += ["x BELGIUM|03/03/2025|Sim"]
