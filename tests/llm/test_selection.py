@@ -93,20 +93,23 @@ def test_scores(table, odd_texts):
     assert language_model.score_texts(table([(1, "a b")]), F.lit(False)).first().score < 0
 
 
-def test_automaton_probabilities_add_up():
+def test_probabilities_add_up():
     words = [b"abc"] * 3 + [b"abd"] * 2 + [b""] * 4 + [b"b"]
-    codes, counts = language_model.run_counts(words, 5)
-    runs = {language_model.decode_run(int(c), 5): int(n) for c, n in zip(codes, counts) if n > 1}
-    arcs, failure, _ = language_model.Automaton(runs).parts()
-    for start in range(len(failure)):
-        total = 0.0
-        for byte in range(256):
-            state, weight = start, 0.0
-            while (state << 8 | byte) not in arcs:
-                back, state = failure[state]
-                weight += back
-            total += 10 ** (weight + arcs[state << 8 | byte][0])
-        assert math.isclose(total, 1, rel_tol=1e-9)
+    for prefix in (b"", b"a", b"ab", b"abc", b"zz", b"zzab"):
+        # The byte 32 ends a word, so the prefix alone stands for it.
+        asked = [prefix + bytes([byte] if byte != 32 else []) for byte in range(256)]
+        line, sizes = language_model.word_bytes(words + asked)
+        runs = language_model.Runs(line, sizes, 5)
+        training = np.arange(len(line)) < sizes[:len(words)].sum()
+        chance = np.exp(runs.read(runs.counts(training), np.full(len(line), -np.log(256)), np.full(len(line), training.sum())))
+        at = (np.cumsum(sizes) - sizes)[len(words):] + len(prefix)
+        assert math.isclose(chance[at].sum(), 1, rel_tol=1e-9)
+
+
+def test_scores_depend_on_word_order(table):
+    texts = ["the cat sat on the mat", "the dog sat on the rug"] * 20 + ["the cat sat on the rug", "rug the on sat cat the"]
+    scores = {r.doc_id: r.score for r in language_model.score_texts(table(enumerate(texts)), F.col("doc_id") < 40).collect()}
+    assert scores[40] > scores[41] + 3
 
 
 def test_pipeline(spark, odd_dir, tmp_path):
