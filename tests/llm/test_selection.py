@@ -112,6 +112,13 @@ def test_scores_depend_on_word_order(table):
     assert scores[40] > scores[41] + 3
 
 
+def test_scores_of_held_out_texts_do_not_depend_on_each_other(table):
+    texts = ["one two three four", "two three five"] * 10 + ["two zwei", "drei vier zweier", "qqq zwo"]
+    score = lambda n: {r.doc_id: r.score for r in language_model.score_texts(
+        table(enumerate(texts[:n])), F.col("doc_id") < 20, bucket_bytes=50).collect()}
+    assert math.isclose(score(21)[20], score(23)[20], rel_tol=1e-9)
+
+
 def test_pipeline(spark, odd_dir, tmp_path):
     documents = spark.read.parquet(f"{odd_dir}/documents.parquet").withColumn("kept", F.lit(1)).withColumn("size", F.lit("x"))
     columns, counts = documents.columns, [documents.count()]
