@@ -119,6 +119,15 @@ def test_scores_of_held_out_texts_do_not_depend_on_each_other(table):
     assert math.isclose(score(21)[20], score(23)[20], rel_tol=1e-9)
 
 
+def test_rare_runs_of_bytes_count_in_a_large_vocabulary(table):
+    rng = random.Random(3)
+    common = " ".join("".join(rng.choices("abcdefgh", k=8)) for _ in range(30_000))
+    # The same new word, with and without one rare word that is spelled like it.
+    score = lambda rare: language_model.score_texts(
+        table([(1, common + rare), (2, "xyzzyxo")]), F.col("doc_id") == 1).where("doc_id = 2").first().score
+    assert score(" xyzzyxa") > score(" xoyxzyz") + 2
+
+
 def test_pipeline(spark, odd_dir, tmp_path):
     documents = spark.read.parquet(f"{odd_dir}/documents.parquet").withColumn("kept", F.lit(1)).withColumn("size", F.lit("x"))
     columns, counts = documents.columns, [documents.count()]
