@@ -21,9 +21,26 @@ CONTEXT_BONUS = 0.3
 LEAST_SCORE = 0.5
 #: What a digit adds to a Luhn sum when it is doubled.
 DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
+#: How long the account numbers of each country are.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
 BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 
+def iban_pattern() -> str:
+    """Account numbers in groups of four, as long as their country has them; other countries' may have any length.
+
+    The length keeps a match from running on into capitals that follow.
+    """
+    rest = lambda n: rf"(?:\x20?[A-Z0-9]{{4}}){{{n // 4}}}" + (rf"\x20?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+    known = [rf"(?:{names})[0-9]{{2}}{rest(length - 4)}" for length, names in IBAN_COUNTRIES.items()]
+    other = rf"(?!{'|'.join(IBAN_COUNTRIES.values())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
 def digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -65,8 +82,7 @@ KINDS = (
          0.7, "card|visa|credit|karte|carte|tarjeta"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]",
          lambda value: F.length(digits(value)).between(8, 15), 0.5, r"phone|\btel|call|fax|mobil"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         passes_mod97, 0.7, "iban|bank|account|konto|compte|cuenta"),
+    Kind("iban", iban_pattern(), passes_mod97, 0.7, "iban|bank|account|konto|compte|cuenta"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda value: ~value.rlike(r"^(?:000|666|9)|-00-|-0000$"), 0.3, r"\bssn\b|social security"),
 )

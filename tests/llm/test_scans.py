@@ -48,6 +48,14 @@ def test_checksums_and_context(table):
     assert personal_data.find_personal_data(table([])).count() == 0
 
 
+def test_account_numbers_before_capitals(table):
+    spanish, belgian, british = "ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 32"
+    texts = [f"{spanish} BIC CAIXESBB", f"{belgian} AND {spanish} {british} OK", f"{spanish.replace(' ', '')} BIC", f"{belgian}, x"]
+    rows = personal_data.find_personal_data(table(enumerate(texts))).select("doc_id", "personal_data").collect()
+    assert {r.doc_id: [s.value for s in r.personal_data if s.kind == "iban"] for r in rows} == {
+        0: [spanish], 1: [belgian, spanish, british], 2: [spanish.replace(" ", "")], 3: [belgian]}
+
+
 def test_secrets(spark, table, odd_texts):
     forms = {"assign": (r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                         lambda m: len(m[1]) >= 12),
