@@ -185,13 +185,19 @@ def disproportionality(extract: DataFrame, drug: str = "co_imuno", event: str =
     return out.withColumn("prr", prr)
 
 
+def infinite_if_only_here(ratio: Column) -> Column:
+    """A proportional reporting ratio is infinite where others have reports (c + d) but none of this event (c)."""
+    return F.when((F.col("c") == 0) & (F.col("d") > 0), F.lit(float("inf"))).otherwise(ratio)
+
+
 def lot_disproportionality(extract: DataFrame) -> DataFrame:
     """PRR of each event type for each lot against the other lots of the same
     vaccine, so a lot with an unusual mix of events stands out.
 
     a: rows of the lot with the event; b: rows of the lot with other events;
     c: rows of the vaccine's other lots with the event; d: the rest of the
-    vaccine's rows.  Lots are trimmed and upper-cased as in lot_signal_counts.
+    vaccine's rows.  An event that no other lot has gives an infinite PRR, so
+    such lots rank first.  Lots are trimmed and upper-cased as in lot_signal_counts.
     Totals are windows over the (vaccine, lot, event) aggregate, whose size is
     bounded by distinct lots and events, not by rows.
     """
@@ -211,8 +217,7 @@ def lot_disproportionality(extract: DataFrame) -> DataFrame:
     out = t.select("co_imuno", "lote", "ds_evento_adverso", "a", b.alias("b"), c.alias("c"), d.alias("d"))
     rate_in = F.col("a").cast("double") / (F.col("a") + F.col("b"))
     rate_out = F.try_divide(F.col("c").cast("double"), (F.col("c") + F.col("d")).cast("double"))
-    prr = F.when((F.col("c") != 0) & ((F.col("c") + F.col("d")) != 0), F.try_divide(rate_in, rate_out))
-    return out.withColumn("prr", prr)
+    return out.withColumn("prr", infinite_if_only_here(F.try_divide(rate_in, rate_out)))
 
 
 def prr_signals(pairs: DataFrame, min_cases: int = 3, min_prr: float = 2.0, min_chi2: float = 4.0) -> DataFrame:
@@ -220,7 +225,9 @@ def prr_signals(pairs: DataFrame, min_cases: int = 3, min_prr: float = 2.0, min_
     at least ``min_cases`` reports, PRR of at least ``min_prr`` and a
     Yates-corrected chi-square of at least ``min_chi2``.  Adds the 95% lower
     confidence bound of the PRR.  Input: the output of ``disproportionality``.
+    An event reported for one vaccine only has an infinite PRR, without a bound.
     """
+    pairs = pairs.withColumn("prr", infinite_if_only_here(F.col("prr")))
     a, b, c, d = (F.col(x).cast("double") for x in "abcd")
     n = a + b + c + d
     chi2 = F.try_divide(n * F.pow(F.greatest(F.abs(a * d - b * c) - n / 2, F.lit(0.0)), 2),
@@ -521,11 +528,13 @@ t AS (SELECT *, sum(a) OVER (PARTITION BY co_imuno, lote) AS lt,
              sum(a) OVER (PARTITION BY co_imuno) AS vt FROM p)
 SELECT co_imuno, lote, ds_evento_adverso, a, CAST(lt - a AS BIGINT) AS b, CAST(et - a AS BIGINT) AS c,
   CAST(vt - lt - (et - a) AS BIGINT) AS d,
-  CASE WHEN et - a <> 0 AND vt - lt <> 0 THEN (a / lt) / ((et - a) / (vt - lt)) END::DOUBLE AS prr
+  CASE WHEN et - a <> 0 AND vt - lt <> 0 THEN (a / lt) / ((et - a) / (vt - lt))
+       WHEN vt - lt > 0 THEN 'infinity'::DOUBLE END::DOUBLE AS prr
 FROM t"""
 
 PRR_SIGNALS_SQL = f"""
-WITH p AS ({DISPROPORTIONALITY_BY_VACCINE_EVENT_SQL}),
+WITH p AS (SELECT * REPLACE (CASE WHEN c = 0 AND d > 0 THEN 'infinity'::DOUBLE ELSE prr END AS prr)
+           FROM ({DISPROPORTIONALITY_BY_VACCINE_EVENT_SQL})),
 q AS (SELECT co_imuno, ds_evento_adverso, a, prr, CAST(a AS DOUBLE) AS da, CAST(b AS DOUBLE) AS db,
              CAST(c AS DOUBLE) AS dc, CAST(d AS DOUBLE) AS dd FROM p),
 s AS (
