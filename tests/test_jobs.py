@@ -112,6 +112,11 @@ def test_resume_after_stops_equals_one_run(spark, small):
         report = incremental.resume_delivery_ingest(spark, base, remessas, state, max_files=1)
     again = incremental.resume_delivery_ingest(spark, base, remessas, state)
     assert _multiset(incremental.stored_evento(spark, state, base)) == expected
+    # What was loaded does not follow later changes of the extract, also after the commits were merged.
+    assert _multiset(incremental.stored_evento(spark, state, base.limit(0))) == expected
+    incremental.compact(spark, state)
+    assert incremental._uncovered(spark, state)[1].isEmpty()
+    assert _multiset(incremental.stored_evento(spark, state)) == expected
     rows = again.collect()
     assert sorted(r.ordem for r in rows) == list(range(1, files + 1))
     assert _multiset(report) == _multiset(again)

@@ -80,8 +80,33 @@ def test_replayed_batch_is_not_applied_twice(spark, small):
     source = tempfile.mkdtemp(prefix="sentinela-source-")
     _stage(parts, schema, source, len(parts))
     state = tempfile.mkdtemp(prefix="sentinela-replay-")
-    sink = streaming.BatchSink(f"{state}/saida", streaming.annual_counts)
+    sink = streaming.DeliverySink(f"{state}/saida", streaming.annual_counts)
     batch = spark.read.parquet(source)
+    read = lambda: _multiset(sink.read(spark, "contagens", "remessa_id bigint, ano int, registros bigint"))
     sink(batch, 0)
+    once = read()
     sink(batch, 0)
-    assert len(sink.folders(spark)) == 1
+    assert read() == once != []
+    sink(batch, 1)
+    assert read() == once
+
+
+def test_any_split_of_the_lines_gives_the_batch_result(spark, small):
+    """Deliveries cut anywhere, also before their header and within a quoted field, and dealt over three batches."""
+    remessas = read_table(spark, small, "esavi_remessas").select(
+        "remessa_id", "nu_linha", "recebido_em", "arquivo", "conteudo")
+    piece = F.pmod(F.xxhash64("remessa_id", F.floor(F.col("nu_linha") / 5)), F.lit(3))
+    outputs = {
+        "registros": (streaming.parsed_outputs, streaming.PARSED_SCHEMA),
+        "contagens": (streaming.annual_counts, "remessa_id bigint, ano int, registros bigint"),
+        "atrasados": (streaming.weekly_outputs, "remessa_id bigint, nu_linha int, atraso_dias int"),
+        "entregues": (streaming.delivered_winners, streaming.DELIVERED_SCHEMA),
+    }
+    for name, (build, schema) in outputs.items():
+        sink = streaming.DeliverySink(tempfile.mkdtemp(prefix="sentinela-pieces-"), build)
+        for number in range(3):
+            sink(remessas.where(piece == number), number)
+        whole = build(remessas)
+        got = sink.read(spark, name, schema)
+        assert _multiset(got) == _multiset(whole[name].select(*got.columns)) != []
+        assert _multiset(sink.read(spark, "quarentena", streaming.QUARANTINE_SCHEMA)) == _multiset(whole["quarentena"])
