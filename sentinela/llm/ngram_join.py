@@ -102,11 +102,11 @@ def meeting_keys(tokens: np.ndarray, percent: int = PERCENT) -> np.ndarray:
 class Branch:
     """A run of n-grams in the prefix tree, with the sizes of the sets below it.
 
-    ``one`` is any set below while all of them are linked together, else -1.
+    ``one`` is any set below while all of them are linked together, else None.
     """
     __slots__ = ("run", "below", "least", "most", "one", "depth")
 
-    def __init__(self, run: np.ndarray, depth: int, size: int, one: int):
+    def __init__(self, run: np.ndarray, depth: int, size: int, one: int | None):
         self.run, self.depth, self.least, self.most, self.one = run, depth, size, size, one
         self.below: dict[int, Branch] = {}
 
@@ -117,7 +117,7 @@ class PrefixTree:
     END = np.array([2**64 - 1], np.uint64)
 
     def __init__(self, percent: int):
-        self.percent, self.root, self.group = percent, Branch(self.END[:0], 0, 0, -1), {}
+        self.percent, self.root, self.group = percent, Branch(self.END[:0], 0, 0, None), {}
 
     def find(self, item: int) -> int:
         while self.group[item] != item:
@@ -135,7 +135,7 @@ class PrefixTree:
         stack = [(branch, 0, 0) for branch in self.root.below.values()]
         while stack:
             branch, overlap, passed = stack.pop()
-            if branch.one >= 0 and self.find(branch.one) == self.find(item):
+            if branch.one is not None and self.find(branch.one) == self.find(item):
                 continue
             at = np.searchsorted(tokens, branch.run)
             hits = tokens[np.minimum(at, size - 1)] == branch.run
@@ -169,8 +169,8 @@ class PrefixTree:
                 following.run = run[shared:]
                 upper.below[int(run[shared])] = following
                 branch.below[int(rest[0])] = following = upper
-            if following.one >= 0 and self.find(following.one) != self.find(item):
-                following.one = -1
+            if following.one is not None and self.find(following.one) != self.find(item):
+                following.one = None
             following.least, following.most = min(following.least, size), max(following.most, size)
             branch, rest = following, rest[shared:]
 
