@@ -54,6 +54,11 @@ def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by
     writer.saveAsTable(name)
 
 
+def append_table(df: DataFrame, name: str, fmt: str = "parquet") -> None:
+    """Add rows to a managed table, which is created if it is missing."""
+    df.write.format(fmt).mode("append").saveAsTable(name)
+
+
 def row_counts(spark: SparkSession, tables: dict[str, str], label: str = "tabela") -> DataFrame:
     """One row per table: its label and its row count read back from storage."""
     parts = [spark.table(full).agg(F.lit(short).alias(label), F.count(F.lit(1)).alias("linhas"))
