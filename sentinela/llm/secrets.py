@@ -39,12 +39,14 @@ def random_strings(spark: SparkSession, count: int = RANDOM_SAMPLES) -> DataFram
 
 
 def ordinary_strings(df: DataFrame, text: str = "text", texts: int = TEXT_SAMPLES) -> DataFrame:
-    """Words and identifiers from ``texts`` texts, the ones with the smallest hashes.
+    """Words and identifiers from ``texts`` different texts, the ones with the smallest hashes.
 
-    Only strings too short to be reported later are taken, so that keys in the
+    The hashes alone are sorted; only the chosen texts are then exchanged.  Only strings too short to be reported later are taken, so that keys in the
     sample do not pass for ordinary.
     """
-    sample = df.select(text_of(df[text]).alias("text")).orderBy(F.xxhash64("text"), "text").limit(texts)
+    hashed = df.select(text_of(df[text]).alias("text"), F.xxhash64(text_of(df[text])).alias("hash"))
+    last = hashed.select("hash").distinct().orderBy("hash").limit(texts).agg(F.max("hash")).first()[0]
+    sample = hashed.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min("text").alias("text"))
     words = sample.select(F.explode(F.split("text", f"[^{TOKEN}]+")).alias("value"))
     return words.where(F.length("value").between(4, SHORTEST - 1)).withColumn("random", F.lit(False))
 
