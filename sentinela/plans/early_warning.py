@@ -55,11 +55,13 @@ def excess_weeks(weekly: DataFrame) -> DataFrame:
 
 
 def weekly_excess_by_vaccine_query(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
-    """All weeks with their limits; those above it are also stored in table ``semanas_em_excesso``."""
+    """All weeks with their limits, stored in ``semanas``; those above it are also in ``semanas_em_excesso``."""
+    namespace = run_namespace(spark, "esavi_alertas", namespace)
     weekly = weekly_excess(weekly_notifications(filtered_extract(spark, source_dir)))
-    name = f"`{run_namespace(spark, 'esavi_alertas', namespace)}`.`semanas_em_excesso`"
-    catalog.overwrite_table(excess_weeks(weekly), name)
-    return weekly
+    catalog.overwrite_table(weekly, f"`{namespace}`.`semanas`")
+    stored = spark.table(f"`{namespace}`.`semanas`")
+    catalog.overwrite_table(excess_weeks(stored), f"`{namespace}`.`semanas_em_excesso`")
+    return stored
 
 
 # ---- DuckDB statement of the same result, used by the tests ------------------------
