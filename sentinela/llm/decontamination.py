@@ -8,6 +8,7 @@ positions in the original text.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -20,6 +21,7 @@ from sentinela.llm.columns import LOWER, UPPER, text_of, with_new
 from sentinela.plans.extract import read_table
 
 WINDOW = 10
+#: Test items in one automaton; it takes about 64 times their size.
 BLOCK_BYTES = 16 << 20
 #: Bytes as they compare: A-Z in lower case, everything in ASCII but letters and digits as a space.
 FOLDED = bytes(ord(LOWER[UPPER.index(chr(b))]) if chr(b) in UPPER
@@ -27,44 +29,59 @@ FOLDED = bytes(ord(LOWER[UPPER.index(chr(b))]) if chr(b) in UPPER
 SPANS = "array<struct<first_word:bigint,last_word:bigint,start:bigint,end:bigint,item:string>>"
 
 
-def item_patterns(items: list[tuple[str, bytes]], window: int) -> dict[str, list[str]]:
-    """The items in which each window occurs; a window is its words with one space around each."""
-    found: dict[str, set[str]] = {}
-    for item, text in items:
-        words = text.translate(FOLDED).split()
-        for i in range(max(1, len(words) - window + 1) if words else 0):
-            key = b" " + b" ".join(words[i:i + window]) + b" "
-            found.setdefault(key.decode("latin-1"), set()).add(item)
-    return {key: sorted(names) for key, names in found.items()}
-
-
-def build_automaton(patterns: dict[str, list[str]]) -> ahocorasick.Automaton:
-    automaton = ahocorasick.Automaton()
-    for key, names in patterns.items():
-        automaton.add_word(key, (len(key), key.count(" ") - 1, names))
-    automaton.make_automaton()
-    return automaton
+class Windows:
+    """The windows of test items as one automaton.
 
+    It reads words by their numbers, so a window takes ten states at most,
+    however long its words are.  Words of no item have number 0.
+    """
 
-def scan_text(text: bytes, automaton: ahocorasick.Automaton) -> tuple[int, list[dict]]:
+    def __init__(self, items: list[tuple[str, bytes]], window: int):
+        self.names = [name for name, _ in items]
+        self.numbers: dict[bytes, int] = {}
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+        self.lengths, found, owners = array("q"), array("q"), array("q")
+        for owner, (_, text) in enumerate(items):
+            words = [self.numbers.setdefault(word, len(self.numbers) + 1) for word in text.translate(FOLDED).split()]
+            for i in range(max(1, len(words) - window + 1) if words else 0):
+                key = tuple(words[i:i + window])
+                number = self.automaton.get(key, len(self.lengths))
+                if number == len(self.lengths):
+                    self.automaton.add_word(key, number)
+                    self.lengths.append(len(key))
+                found.append(number)
+                owners.append(owner)
+        self.automaton.make_automaton()
+        order = np.argsort(found, kind="stable")
+        self.owners = np.asarray(owners)[order]
+        self.starts = np.searchsorted(np.asarray(found)[order], np.arange(len(self.lengths) + 1))
+
+    def find(self, words: list[bytes]) -> list[tuple[int, int, int]]:
+        """First word, last word and number of each window that occurs, by first word."""
+        if not self.lengths or not words:
+            return []
+        line = tuple([self.numbers.get(word, 0) for word in words])
+        return sorted((last - self.lengths[number] + 1, last, number) for last, number in self.automaton.iter(line))
+
+    def items(self, number: int) -> list[str]:
+        return [self.names[owner] for owner in self.owners[self.starts[number]:self.starts[number + 1]]]
+
+
+def scan_text(text: bytes, windows: Windows) -> tuple[int, list[dict]]:
     """The number of words, and for each item the spans that its windows cover (characters, end exclusive)."""
     folded = text.translate(FOLDED)
     words = folded.split()
-    line = b" " + b" ".join(words) + b" "
-    hits = list(automaton.iter(line.decode("latin-1"))) if len(automaton) else []
+    hits = windows.find(words)
     if not hits:
         return len(words), []
-    spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
-    ends = np.array([end for end, _ in hits])
-    firsts = np.searchsorted(spaces, ends - np.array([value[0] for _, value in hits]) + 1)
     covered: dict[str, list[list[int]]] = {}
-    for first, (_, (_, count, names)) in sorted(zip(firsts.tolist(), hits), key=lambda hit: hit[0]):
-        for name in names:
+    for first, last, number in hits:
+        for name in windows.items(number):
             spans = covered.setdefault(name, [])
             if spans and first <= spans[-1][1] + 1:
-                spans[-1][1] = max(spans[-1][1], first + count - 1)
+                spans[-1][1] = max(spans[-1][1], last)
             else:
-                spans.append([first, first + count - 1])
+                spans.append([first, last])
     inside = np.concatenate([[False], np.frombuffer(folded, np.uint8) != 32, [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     characters = np.concatenate([[0], np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)])
@@ -75,15 +92,18 @@ def scan_text(text: bytes, automaton: ahocorasick.Automaton) -> tuple[int, list[
 
 
 def scan_documents(text: Column, items: list[tuple[str, bytes]], window: int, spark: SparkSession) -> Column:
-    patterns = spark.sparkContext.broadcast(item_patterns(items, window))
+    shared = spark.sparkContext.broadcast({"items": items})
     kind = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.struct(
         [(n, pa.int64()) for n in ("first_word", "last_word", "start", "end")] + [("item", pa.string())])))])
 
     @F.arrow_udf(f"n_words bigint, spans {SPANS}")
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = build_automaton(patterns.value)
+        held = shared.value
+        if "windows" not in held:
+            # A worker keeps what it built for its next tasks.
+            held["windows"] = Windows(held.pop("items"), window)
         for texts in batches:
-            found = [scan_text(text.as_py(), automaton) for text in texts]
+            found = [scan_text(text.as_py(), held["windows"]) for text in texts]
             yield pa.array([{"n_words": n, "spans": spans} for n, spans in found], kind)
 
     return scan(text.cast("binary"))
