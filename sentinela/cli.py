@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 from sentinela.plans import (dashboards, duplicates, entities, extract, incremental, inspection, jobs,
                              reports, surveillance)
+from sentinela.session import scratch_deleted
 
 REPORT_MODULES = [reports, surveillance, inspection, entities, dashboards, duplicates, extract]
 
@@ -48,7 +49,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", required=True, help="folder to write the result as parquet")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.getOrCreate()
+    # Spark then deletes checkpoints that nothing refers to any more.
+    spark = SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
     if args.command == "load-extract":
         result = jobs.load_entity_tables(spark, extract.read_extract(spark, args.source), args.namespace, args.format,
                                          buckets=args.buckets)
@@ -65,7 +67,8 @@ def main(argv: list[str] | None = None) -> None:
         result = incremental.ingest_new_archives(spark, extract.read_table(spark, args.source, "esavi_pacotes"),
                                                  args.state)
     else:
-        _report(args.name)(spark, args.source).write.mode("errorifexists").parquet(args.out)
+        with scratch_deleted(spark):
+            _report(args.name)(spark, args.source).write.mode("errorifexists").parquet(args.out)
         return
     result.show(truncate=False)
 

@@ -9,9 +9,16 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
+#: Folders that this process made, and those of them that the running job needs no longer than itself.
+_made: set[str] = set()
+_scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
@@ -33,7 +40,43 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/sentinela/{purpose}/{uuid.uuid4().hex}"
+    folder = f"{checkpoint_root(spark)}/sentinela/{purpose}/{uuid.uuid4().hex}"
+    _made.add(folder)
+    return folder
+
+
+def scratch_dir(spark: SparkSession, purpose: str) -> str:
+    """A folder for what only the result's computation reads; ``scratch_deleted`` removes it."""
+    folder = fresh_dir(spark, purpose)
+    if (held := _scratch.get()) is not None:
+        held.append(folder)
+    return folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that ``fresh_dir`` named in this process; any other is refused."""
+    if folder not in _made:
+        raise ValueError(f"not a folder of this run: {folder}")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    _made.remove(folder)
+
+
+@contextmanager
+def scratch_deleted(spark: SparkSession) -> Iterator[None]:
+    """Delete at the end of the block, also after a failure, what jobs inside it stored for themselves.
+
+    DataFrames are computed when they are written, so write results inside the
+    block.  Without such a block these folders stay.
+    """
+    outer = _scratch.set([])
+    try:
+        yield
+    finally:
+        folders = _scratch.get()
+        _scratch.reset(outer)
+        for folder in folders:
+            discard(spark, folder)
 
 
 def materialize(df, purpose: str):
