@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sentinela.session import fresh_dir
+from sentinela.session import scratch_dir
 
 POSITIVES, NEGATIVES = 5, 3
 #: A negative scores at least LOWEST and at most HIGHEST percent of its positive.
@@ -154,7 +154,7 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, key: str = "vec_i
     the smaller key comes first.  An anchor is never its own positive.  Scores
     are exact below 2^53.  Results go under the session's checkpoint folder.
     """
-    spark, folder = vectors.sparkSession, fresh_dir(vectors.sparkSession, "negatives")
+    spark, folder = vectors.sparkSession, scratch_dir(vectors.sparkSession, "negatives")
     rows = usable(vectors, key, vector, label)
     asking = usable(vectors.where(is_anchor), key, vector, label).dropDuplicates()
     count = asking.count()

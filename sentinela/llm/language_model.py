@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from sentinela.llm.columns import LOWER, UPPER, text_of
 from sentinela.plans.extract import read_table
-from sentinela.session import fresh_dir
+from sentinela.session import scratch_dir
 
 #: The longest runs: of words in a text, and of bytes in a word.
 WORD_ORDER, BYTE_ORDER = 2, 5
@@ -270,7 +270,7 @@ def score_texts(df: DataFrame, training: Column, text: str = "text", key: str =
         return pa.record_batch([pa.array([home]), pa.array([pack_table(pa.Table.from_batches(batches))], pa.binary()),
                                 pa.array([length])], ["home", "texts", "length"])
 
-    folder = fresh_dir(spark, "texts")
+    folder = scratch_dir(spark, "texts")
     texts.mapInArrow(store, "home bigint, texts binary, length bigint").write.parquet(folder)
     dealt = spark.read.schema("home bigint, texts binary, length bigint").parquet(folder)
     parts = (dealt.agg(F.sum("length")).first()[0] or 0) // bucket_bytes + 1
@@ -288,7 +288,7 @@ def score_texts(df: DataFrame, training: Column, text: str = "text", key: str =
             for home, data in zip(batch["home"].to_pylist(), batch["texts"]):
                 yield from count_bucket(home, data).to_batches()
 
-    folder = fresh_dir(spark, "run-counts")
+    folder = scratch_dir(spark, "run-counts")
     add_up(dealt.select("home", "texts").mapInArrow(count, COUNTS)).write.parquet(folder)
     stored = spark.read.schema(TOTALS).parquet(folder)
     size, total, length = (n or 0 for n in stored.agg(F.sum("size"), F.sum("total"), F.sum("length")).first())

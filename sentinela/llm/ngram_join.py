@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from sentinela.llm.columns import LOWER, UPPER, text_of
 from sentinela.operators.graph import connected_components
 from sentinela.plans.extract import read_table
-from sentinela.session import fresh_dir, materialize
+from sentinela.session import scratch_dir, materialize
 
 WORDS = 4
 PERCENT = 85
@@ -304,7 +304,7 @@ def link_alike(df: DataFrame, text: str = "text", key: str = "doc_id", percent:
     keys are passed over where another row is linked.  Intermediate results go
     under the session's checkpoint folder.
     """
-    folder = fresh_dir(df.sparkSession, "alike")
+    folder = scratch_dir(df.sparkSession, "alike")
     documents = df.select(F.xxhash64(key, text).alias("row"), F.col(key).alias("key"),
                           text_of(text).cast("binary").alias("text"))
     profiles(documents, percent, words).write.parquet(f"{folder}/profiles")

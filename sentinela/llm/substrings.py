@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sentinela.llm.columns import text_of
 from sentinela.llm.fm_index import FMIndex
 from sentinela.plans.extract import read_table
-from sentinela.session import fresh_dir
+from sentinela.session import scratch_dir
 
 LENGTH = 50
 ANCHOR = 20
@@ -153,7 +153,7 @@ def search_shard(table: pa.Table, length: int) -> pa.Table:
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """Spans of words (``row``, ``first``, ``last``) that repeat an earlier document, for texts by ``row`` and ``doc``."""
     spark = texts.sparkSession
-    folder = fresh_dir(spark, "pieces")
+    folder = scratch_dir(spark, "pieces")
     # Cutting texts costs more than reading the pieces again.
     find_pieces(texts, length).write.parquet(f"{folder}/all")
     pieces = spark.read.parquet(f"{folder}/all")
