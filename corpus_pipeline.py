@@ -20,7 +20,7 @@ from sentinela.llm.near_duplicates import drop_near_duplicates
 from sentinela.llm.quality import judge_quality
 from sentinela.llm.sharding import shard_rows
 from sentinela.plans.extract import read_table
-from sentinela.session import fresh_dir
+from sentinela.session import discard, fresh_dir, scratch_deleted
 
 
 def packed(documents: DataFrame, *columns: str) -> DataFrame:
@@ -60,9 +60,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``source_dir``; results go under the session's checkpoint folder."""
-    documents, folder = read_table(spark, source_dir, "documents"), fresh_dir(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, documents, source_dir).write.parquet(f"{folder}/{number}")
-        documents = spark.read.parquet(f"{folder}/{number}")
+    """Apply all stages to the documents in ``source_dir``; the result goes under the session's checkpoint folder.
+
+    What a stage stored is deleted as soon as the next one is done.
+    """
+    documents, before = read_table(spark, source_dir, "documents"), None
+    for _, stage in STAGES:
+        folder = fresh_dir(spark, "corpus")
+        with scratch_deleted(spark):
+            stage(spark, documents, source_dir).write.parquet(folder)
+        if before:
+            discard(spark, before)
+        documents, before = spark.read.parquet(folder), folder
     return documents
