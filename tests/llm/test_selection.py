@@ -2,6 +2,7 @@
 
 import collections
 import math
+import pathlib
 import random
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from plain import lower, tokens
 from sentinela.llm import language_model, mixing, sharding
+from sentinela.session import checkpoint_root
 
 
 def shares(sizes, weights, most=3):
@@ -137,3 +139,18 @@ def test_pipeline(spark, odd_dir, tmp_path):
         counts.append(documents.count())
         assert documents.columns == columns + (["shard", "slot"] if name == "sharding" else [])
     assert counts[0] > counts[1] > counts[2] > counts[3] > 0 and counts[4] == counts[5] > 0
+
+
+def test_pipeline_keeps_its_result_only(spark, odd_dir, tmp_path):
+    stored = lambda: {str(p) for p in pathlib.Path(checkpoint_root(spark).removeprefix("file:")).glob("sentinela/*/*")}
+    before = stored()
+    got = corpus_pipeline.run(spark, odd_dir)
+    (folder,) = stored() - before
+    assert got.count() > 0 and all(folder in name for name in got.inputFiles())
+    places = collections.defaultdict(list)
+    for r in got.select("shard", "slot").collect():
+        places[r.shard].append(r.slot)
+    assert all(sorted(slots) == list(range(len(slots))) for slots in places.values())
+    for table in ("documents", "benchmark"):
+        spark.read.parquet(f"{odd_dir}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
