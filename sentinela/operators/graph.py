@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sentinela.operators.crowded import join_crowded
 from sentinela.session import materialize
 
 
@@ -29,14 +30,14 @@ def connected_components(pairs: DataFrame, node: str, attribute: str,
     """
     links = pairs.select(F.col(node).alias("n"), F.col(attribute).alias("a")).distinct()
     shared = links.groupBy("a").agg(F.count(F.lit(1)).alias("_deg")).where(F.col("_deg") >= 2).select("a")
-    edges = materialize(links.join(shared, "a", "left_semi"), "componentes")
+    edges = materialize(join_crowded(links, shared, "a", "left_semi"), "componentes")
     by_attr = edges.groupBy("a").agg(F.min("n").alias("c"))
     labels = None
     while True:
-        spread = edges.join(by_attr, "a").groupBy("n").agg(F.min("c").alias("c"))
-        hop = (spread.alias("x").join(spread.alias("y"), F.col("x.c") == F.col("y.n"), "left")
-               .select(F.col("x.n").alias("n"),
-                       F.least(F.col("x.c"), F.coalesce(F.col("y.c"), F.col("x.c"))).alias("c")))
+        spread = join_crowded(edges, by_attr, "a").groupBy("n").agg(F.min("c").alias("c"))
+        # All nodes of a large component look up the same label.
+        further = spread.select(F.col("n").alias("c"), F.col("c").alias("further"))
+        hop = join_crowded(spread, further, "c", "left").select("n", F.least("c", "further").alias("c"))
         hop = materialize(hop, "componentes")
         done = labels is not None and hop.join(labels.withColumnRenamed("c", "_old"), "n") \
             .where(F.col("c") != F.col("_old")).limit(1).isEmpty()

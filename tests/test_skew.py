@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sentinela.operators.crowded import join_crowded
 from support import assert_same_rows
 from test_oracles import PAIRS
 
@@ -31,3 +32,29 @@ def skewed(spark, tmp_path_factory):
 @pytest.mark.parametrize("name,fn,sql", PAIRS, ids=[p[0] for p in PAIRS])
 def test_query_matches_duckdb_on_skewed_extract(spark, skewed, name, fn, sql):
     assert_same_rows(fn(spark, skewed), sql, skewed)
+
+
+def test_crowded_key_is_split(spark):
+    rows = spark.range(0, 200_000, 1, 16).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("k"), "id")
+    smallest = rows.groupBy("k").agg(F.min("id").alias("first"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        for how in ("inner", "left", "left_semi"):
+            joined = join_crowded(rows, smallest, "k", how)
+            assert len(joined.collect()) == 200_000
+            assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_crowded_join_keeps_unmatched_rows(spark):
+    left = spark.createDataFrame([(None, 1), (1, 2), (2, 3)], "k int, v int")
+    right = spark.createDataFrame([(None, 9), (1, 8)], "k int, v int")
+    assert {tuple(r) for r in join_crowded(left, right, "k", "left").collect()} == {(None, 1, None), (1, 2, 8), (2, 3, None)}
+    assert [tuple(r) for r in join_crowded(left, right, "k").collect()] == [(1, 2, 8)]
