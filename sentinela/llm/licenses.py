@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentinela.llm.columns import ascii_lower, free_name, plain_words, text_of, with_new
+from sentinela.operators.crowded import join_crowded
 from sentinela.plans.extract import read_table
 
 #: Phrases that name a license wherever they stand, with their labels.
@@ -108,7 +109,7 @@ def label_licenses(df: DataFrame, text: str = "text") -> DataFrame:
     found = find_notices(texts, template_places(df.sparkSession)).groupBy(F.col("text_key").alias(key)).agg(
         F.array_sort(F.collect_list(F.struct("first_word", "last_word", "label", "phrase", "covered"))).alias("notices"))
     kept = df.drop(*[c for c in df.columns if c.lower() == "notices"]).withColumn(key, digest)
-    joined = kept.join(found, key, "left").drop(key)
+    joined = join_crowded(kept, found, key, "left").drop(key)
     return with_new(joined, notices=F.coalesce("notices", F.array().cast(joined.schema["notices"].dataType)))
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from sentinela.llm.columns import text_of
 from sentinela.llm.fm_index import FMIndex
+from sentinela.operators.crowded import join_crowded
 from sentinela.plans.extract import read_table
 from sentinela.session import scratch_dir
 
@@ -158,15 +159,15 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     find_pieces(texts, length).write.parquet(f"{folder}/all")
     pieces = spark.read.parquet(f"{folder}/all")
     shared = pieces.groupBy("anchor").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    pieces.join(shared.select("anchor"), "anchor", "left_semi").write.parquet(f"{folder}/shared")
+    join_crowded(pieces, shared.select("anchor"), "anchor", "left_semi").write.parquet(f"{folder}/shared")
     pieces = spark.read.parquet(f"{folder}/shared")
 
     kinds = pieces.groupBy("digest").agg(F.min("doc").alias("earliest"), F.first("anchor").alias("anchor"))
-    seen = pieces.join(kinds.select("digest", "earliest"), "digest")
+    seen = join_crowded(pieces, kinds.select("digest", "earliest"), "digest")
     copies = seen.where("doc > earliest").select("row", F.col("at").alias("first"),
                                                  (F.col("at") + F.col("windows") + length - 2).alias("last"))
     mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    originals = seen.where("doc = earliest").join(mixed, "anchor").select(
+    originals = join_crowded(seen.where("doc = earliest"), mixed, "anchor").select(
         "row", "anchor", "at", (F.col("windows") + length - 1).alias("size"), (F.col("kinds") > CROWDED).alias("crowded"))
     read_pieces(texts, originals).write.parquet(f"{folder}/differing")
     differing = spark.read.parquet(f"{folder}/differing")
