@@ -175,6 +175,28 @@ class PrefixTree:
             branch, rest = following, rest[shared:]
 
 
+def comparable_sets(sets: dict[int, np.ndarray], percent: int) -> dict[int, np.ndarray]:
+    """The sets that may be like another one, those with the most common n-grams first.
+
+    A set with too many n-grams of its own is like no other.  Without it, more
+    n-grams have a single holder, so this repeats until no set is left out.
+    Typical sets link most of a family, whose branches later searches then leave.
+    """
+    while len(sets) > 1:
+        sizes = np.array([len(tokens) for tokens in sets.values()])
+        _, which, counts = np.unique(np.concatenate(list(sets.values())), return_inverse=True, return_counts=True)
+        holders, owner = counts[which], np.repeat(np.arange(len(sizes)), sizes)
+        shared, ordered = np.bincount(owner[holders > 1], minlength=len(sizes)), np.sort(sizes)
+        least = ordered[np.searchsorted(ordered, -(-sizes * percent // 100))]
+        stays = shared * (100 + percent) >= percent * (sizes + least)
+        if stays.all():
+            typical = np.bincount(owner, holders, len(sizes)) / sizes
+            items = list(sets)
+            return {items[i]: sets[items[i]] for i in np.argsort(-typical, kind="stable")}
+        sets = {item: tokens for (item, tokens), stay in zip(sets.items(), stays) if stay}
+    return {}
+
+
 def linked_sets(sets: dict[int, np.ndarray], groups: dict[int, int], percent: int = PERCENT) -> dict[int, int]:
     """The group of each set: one of its members.  ``groups`` names what is known to be linked already."""
     tree = PrefixTree(percent)
@@ -182,9 +204,9 @@ def linked_sets(sets: dict[int, np.ndarray], groups: dict[int, int], percent: in
     for item in sets:
         tree.group[item] = item
         tree.link(item, first.setdefault(groups[item], item))
-    for item in sorted(sets, key=lambda i: len(sets[i])):
-        tree.search(item, sets[item])
-        tree.insert(item, sets[item])
+    for item, tokens in comparable_sets(sets, percent).items():
+        tree.search(item, tokens)
+        tree.insert(item, tokens)
     return {item: tree.find(item) for item in sets}
 
 

@@ -87,3 +87,15 @@ def test_tree_finds_what_a_comparison_of_all_pairs_finds():
                 group = {i: low if g == high else g for i, g in group.items()}
         assert {frozenset(i for i in sets if group[i] == g) for g in group.values()} == \
             {frozenset(i for i in sets if found[i] == g) for g in found.values()}
+
+
+def test_far_copies_of_one_text_are_not_compared_with_each_other(monkeypatch):
+    """Copies with more than their share of own n-grams are like none; the others are found among them."""
+    searched, search = [], ngram_join.PrefixTree.search
+    monkeypatch.setattr(ngram_join.PrefixTree, "search", lambda tree, item, tokens: searched.append(item) or search(tree, item, tokens))
+    common = np.arange(1000, 1100, dtype=np.uint64)
+    sets = {i: np.sort(np.append(common[:88], np.arange(12, dtype=np.uint64) + np.uint64(2000 + 12 * i))) for i in range(200)}
+    sets |= {200: common, 201: common[:99]}
+    found = ngram_join.linked_sets(sets, {i: i for i in sets})
+    assert len(set(found.values())) == 201 and found[200] == found[201]
+    assert len(searched) == 2
