@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela import model
@@ -23,6 +23,7 @@ from sentinela.functions.numbers import age_years
 from sentinela.operators.cleaning import clean_strings
 from sentinela.plans.extract import filtered_extract, read_table
 from sentinela.plans.surveillance import age_band
+from sentinela.session import scratch_dir
 
 KEY = model.KEY
 CATEGORICAL = ["co_imuno", "ds_dose_imuno", "ds_estrategia_imuno", "ds_evento_adverso", "ds_sexo", "ds_gestante",
@@ -35,16 +36,20 @@ AGE_STEP = 5
 def report_features(extract: DataFrame) -> DataFrame:
     """Per notification: its earliest date and its ``field=value`` tokens.
 
-    Rows are reduced to distinct tokens before the shuffle, so a notification
-    with very many rows stays small.
+    One aggregation gathers the distinct values of each field before the
+    shuffle, so a notification with very many rows stays small.
     """
     age = age_years("nu_idade")
-    tokens = [F.concat(F.lit(f"{c}="), F.lower(F.trim(c))) for c in CATEGORICAL]
-    tokens += [F.concat(F.lit("idade="), F.floor(age / AGE_STEP).cast("string")), F.concat(F.lit("faixa="), age_band(age))]
-    rows = extract.where(F.col(KEY).isNotNull())
-    dates = rows.groupBy(KEY).agg(F.min(parse_dmy("dt_notificacao")).alias("data"))
-    words = rows.select(KEY, F.explode(F.array_compact(F.array(F.lit("relato"), *tokens))).alias("token"))
-    return dates.join(words.groupBy(KEY).agg(F.array_sort(F.collect_set("token")).alias("tokens")), KEY)
+    fields = {c: F.lower(F.trim(c)) for c in CATEGORICAL}
+    fields |= {"idade": F.floor(age / AGE_STEP).cast("string"), "faixa": age_band(age)}
+    rows = extract.where(F.col(KEY).isNotNull()).select(
+        KEY, parse_dmy("dt_notificacao").alias("data"), *[value.alias(name) for name, value in fields.items()])
+    found = rows.groupBy(KEY).agg(F.min("data").alias("data"), *[F.collect_set(name).alias(name) for name in fields])
+
+    def tokens(name: str) -> Column:
+        return F.transform(name, lambda value: F.concat(F.lit(f"{name}="), value))
+    every = F.concat(F.array(F.lit("relato")), *map(tokens, fields))
+    return found.select(KEY, "data", F.array_sort(every).alias("tokens"))
 
 
 def confirmed_outcomes(forms: DataFrame) -> DataFrame:
@@ -64,10 +69,14 @@ def severity_risk(extract: DataFrame, forms: DataFrame, first_scored: str = FIRS
     """The risk of each notification dated ``first_scored`` or later, with its outcome if known.
 
     Only earlier notifications are learned from.  Without any known outcome
-    among them the risk is NULL.
+    among them the risk is NULL.  The features are stored once, for learning
+    and for scoring.
     """
     reports = report_features(extract).join(confirmed_outcomes(forms), KEY, "left")
     vectors = HashingTF(inputCol="tokens", outputCol="vetor", numFeatures=VECTOR_LENGTH, binary=True).transform(reports)
+    folder = scratch_dir(extract.sparkSession, "risk-features")
+    vectors.select(KEY, "data", "vetor", "grave_confirmado").write.parquet(folder)
+    vectors = extract.sparkSession.read.parquet(folder)
     cut = F.lit(first_scored).cast("date")
     known = vectors.where((F.col("data") < cut) & F.col("grave_confirmado").isNotNull())
     scored = vectors.where(F.col("data") >= cut)

@@ -134,3 +134,14 @@ def test_risk_model_learns_a_planted_signal(spark):
     assert len(got) == scored.count() == 1502 and got["N-x"] is None and got["N-y"] is False
     assert risk.severity_risk(df, forms, "2000-01-01").where("risco IS NOT NULL").isEmpty()
 
+
+
+def test_report_features_need_one_exchange(spark):
+    rows = [("N1", "02012023", "A", "70"), ("N1", "01012023", " a", "70"), ("N1", None, "B", None), (None, "01012023", "A", "1")]
+    df = spark.createDataFrame(rows, "nu_notificacao string, dt_notificacao string, co_imuno string, nu_idade string")
+    df = df.withColumns({c: F.lit(None).cast("string") for c in risk.CATEGORICAL if c not in df.columns})
+    features = risk.report_features(df)
+    assert features._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found, = features.collect()
+    assert str(found.data) == "2023-01-01"
+    assert [t for t in found.tokens if not t.startswith("faixa=")] == ["co_imuno=a", "co_imuno=b", "idade=14", "relato"]
