@@ -35,6 +35,8 @@ from sentinela.session import scratch_dir
 #: The longest runs: of words in a text, and of bytes in a word.
 WORD_ORDER, BYTE_ORDER = 2, 5
 BUCKET_BYTES = 16 << 20
+#: Symbols whose probabilities are computed together; more would only take more memory.
+READ_AT_ONCE = 1 << 18
 #: Added to every word's count by the baseline, which knows single words only.
 BASE_SMOOTHING = 0.1
 #: What follows a run is about as varied as this power of the run's count.
@@ -108,17 +110,27 @@ class Runs:
             if length > 1:
                 key = np.roll(key, 1) * MIX + symbols
             if length >= shortest:
-                self.at.append(np.flatnonzero(since >= length - 1))
+                self.at.append(np.flatnonzero(since >= length - 1).astype(np.int32))
                 hashes.append(key[self.at[-1]])
         del symbols, since, key
+        # Like np.unique with its inverse, in less than half the memory: a long text has millions of runs.
         every = np.concatenate(hashes) if len(hashes) > 1 else hashes[0]
-        self.keys, places = np.unique(every, return_inverse=True)
+        del hashes
+        order = np.argsort(every)
+        every = every[order]
+        first = np.concatenate([[True], every[1:] != every[:-1]])[:len(every)]
+        self.keys = every[first]
+        del every
+        places = np.empty(len(order), np.int32)
+        places[order] = np.cumsum(first, dtype=np.int32) - np.int32(1)
         self.places = np.split(places, np.cumsum([len(at) for at in self.at])[:-1])
 
     def counts(self, training: np.ndarray) -> np.ndarray:
         """How often each run ends at a place that ``training`` marks."""
-        marks = np.concatenate([training[at] for at in self.at])
-        return np.bincount(np.concatenate(self.places), marks, len(self.keys)).astype(np.int64)
+        counts = np.zeros(len(self.keys), np.int64)
+        for at, places in zip(self.at, self.places):
+            counts += np.bincount(places[training[at]], minlength=len(counts))
+        return counts
 
     def read(self, totals: np.ndarray, chance: np.ndarray, context: np.ndarray) -> np.ndarray:
         """The log probability of every symbol, given the total counts of the runs in ``keys``.
@@ -129,12 +141,14 @@ class Runs:
         shorter run gives.
         """
         for at, places in zip(self.at, self.places):
-            seen, n = context[at], totals[places]
-            spread = np.maximum(seen, 1) ** VARIETY
-            chance, context = chance.copy(), np.zeros(len(chance))
-            chance[at] = mixed(n, spread, chance[at]) - np.log(seen + spread)
-            context[at] = n
-            context = np.roll(context, 1)
+            chance, found = chance.copy(), np.zeros(len(chance))
+            for start in range(0, len(at), READ_AT_ONCE):
+                here, n = at[start:start + READ_AT_ONCE], totals[places[start:start + READ_AT_ONCE]]
+                seen = context[here]
+                spread = np.maximum(seen, 1) ** VARIETY
+                chance[here] = mixed(n, spread, chance[here]) - np.log(seen + spread)
+                found[here] = n
+            context = np.roll(found, 1)
         return chance
 
 
