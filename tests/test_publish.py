@@ -11,7 +11,7 @@ from sentinela.plans import publish
 from sentinela.plans.extract import clean_extract, read_extract
 from sentinela.plans.reports import with_year
 from sentinela.session import fresh_dir
-from sentinela.sources import archives
+from sentinela.sources import archives, delimited
 
 COLUMNS = model.EXTRACT_COLUMNS
 
@@ -43,3 +43,29 @@ def test_texts_that_need_quotes_and_several_archives(spark):
     kept = lambda text: text.replace("ž", "?").replace("😀", "?") if text else None
     assert Counter((r.a, r.b) for r in got.collect()) == Counter((kept(a), kept(b)) for _, a, b in rows)
     assert rejects.isEmpty() and status.where(F.col("estado") != "completo").isEmpty()
+
+
+def test_archives_are_written_where_the_rows_lie(spark):
+    df = spark.range(4000).select(F.pmod("id", F.lit(100)).cast("string").alias("g"), F.col("id").cast("string").alias("a"))
+    root = fresh_dir(spark, "teste")
+    df.limit(0).write.parquet(root)
+    written = archives.write_archives(df.coalesce(2), "g", ["a"], root)
+    assert "Exchange" not in written._jdf.queryExecution().executedPlan().toString()
+    counts = Counter()
+    for r in written.collect():  # 100 groups are more than a task writes side by side
+        counts[r.grupo] += r.registros
+    assert counts == {str(g): 40 for g in range(100)}
+    assert archives.read_zipped_csv(archives.archive_files(spark, root), columns=["a"])[0].count() == 4000
+
+
+def test_records_are_placed_without_exchanging_texts(spark, monkeypatch):
+    # Made-up records of one to three lines, with blank lines between, over several pages of lines.
+    records = ['"' + "\n".join("x" * (i % 3 + 1)) + f'"|{i}' for i in range(300)]
+    lines = "\n".join(r + "\n" * (i % 7 == 0) for i, r in enumerate(records)).split("\n")
+    stored, keep = [], delimited.materialize
+    monkeypatch.setattr(delimited, "materialize", lambda df, purpose: stored.append(df.columns) or keep(df, purpose))
+    df = spark.createDataFrame([(1, n, t) for n, t in enumerate(lines, 1)], "f long, l long, t string").repartition(4)
+    got = sorted((r.seq, r.l, r.t) for r in delimited.assemble_records(df, "f", "l", "t").collect())
+    starts = [n for n, t in enumerate(lines, 1) if t.startswith('"x')]
+    assert got == list(zip(range(1, 301), starts, records))
+    assert stored and not any("_t" in columns for columns in stored)
