@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentinela import model
+from sentinela.operators.cleaning import part_by_keys
 from sentinela.operators.merge import latest_per_key
 from sentinela.plans.extract import clean_extract, drop_junk, filtered_extract, read_table
 from sentinela.plans.jobs import (CLEAN_TABLE, DELIVERY_ORDER, clean_deliveries, run_namespace, store_entities,
                                   store_rejects)
-from sentinela.session import materialize
+from sentinela.session import materialize, scratch_dir
 from sentinela.sources.archives import read_zipped_csv
 from sentinela.sources.deliveries import parse_deliveries
 
@@ -26,13 +27,18 @@ DELIVERY, EXTRACT, ARCHIVE = "remessa", "extrato", "pacote"
 def best_source(rows: DataFrame, key: str, rank: list[str]) -> DataFrame:
     """Keep, for each key, only the rows of its highest ``rank``; rows without a key stay.
 
-    The highest rank of a key is found from narrow rows with partial
-    aggregation, so a key with very many rows is reduced before the exchange.
+    Ranks are compared in narrow rows with partial aggregation.  Only keys with
+    several ranks can lose rows, so only their rows are exchanged.  ``rows`` is
+    read three times, so store it first if it is expensive.
     """
-    keyed = rows.where(F.col(key).isNotNull())
-    best = keyed.groupBy(key).agg(F.max(F.struct(*rank)).alias("_melhor"))
-    kept = keyed.join(best, key).where(F.col("_melhor").eqNullSafe(F.struct(*rank))).select(*rows.columns)
-    return rows.where(F.col(key).isNull()).unionByName(kept)
+    ranks = rows.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.max(F.struct(*rank)).alias("_melhor"), F.min(F.struct(*rank)).alias("_pior"))
+    contested = materialize(ranks.where(~F.col("_melhor").eqNullSafe(F.col("_pior"))).select(key, "_melhor"),
+                            "keys of several sources")
+    settled, compared = part_by_keys(rows, contested, key)
+    kept = compared.join(contested, key, "left").where(
+        F.col("_melhor").isNull() | F.col("_melhor").eqNullSafe(F.struct(*rank)))
+    return settled.unionByName(kept.select(*rows.columns))
 
 
 def consolidate_register(extract: DataFrame, archived: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -42,7 +48,7 @@ def consolidate_register(extract: DataFrame, archived: DataFrame, delivered: Dat
     without junk keys, ``delivered`` cleaned records with keys.
     """
     columns = model.EXTRACT_COLUMNS
-    latest = latest_per_key(delivered, KEY, DELIVERY_ORDER, [c for c in columns if c != KEY])
+    latest = materialize(latest_per_key(delivered, KEY, DELIVERY_ORDER, [c for c in columns if c != KEY]), "latest deliveries")
     no_archive = F.lit(None).cast("long")
     sources = [(latest, 3, DELIVERY, no_archive), (extract, 2, EXTRACT, no_archive),
                (archived, 1, ARCHIVE, F.col("pacote_id"))]
@@ -68,6 +74,8 @@ def consolidate_register_query(spark: SparkSession, source_dir: str, namespace:
     store_rejects(quarantine, namespace, "remessas_quarentena")
     archived = materialize(drop_junk(clean_extract(archive_rows)), "archived records")
     delivered = materialize(clean_deliveries(records), "delivered records")
-    current = consolidate_register(filtered_extract(spark, source_dir), archived, delivered)
+    folder = scratch_dir(spark, "cleaned-extract")
+    filtered_extract(spark, source_dir).write.parquet(folder)
+    current = consolidate_register(spark.read.parquet(folder), archived, delivered)
     store_entities(spark, current, namespace, stage=True)
     return spark.table(f"`{namespace}`.`{CLEAN_TABLE}`")

@@ -124,3 +124,19 @@ def test_event_of_one_vaccine_only_is_a_signal(spark):
     found = {(r.co_imuno, r.ds_evento_adverso): r for r in surveillance.prr_signals(pairs).collect()}
     assert found["1", "rash"].sinal and found["1", "rash"].prr == float("inf")
     assert not found["1", "fever"].sinal
+
+
+def test_best_source_compares_only_keys_of_several_sources(spark):
+    rows = [(None if i % 50 == 0 else f"k{i % 900}", 1 + (i % 9 == 0 and i % 900 < 90), i) for i in range(2000)]
+    rows += [(f"k{i}", 3, -i) for i in range(0, 900, 30)]
+    df = spark.createDataFrame(rows, "k string, r int, v long")
+    best = {}
+    for k, r, _ in rows:
+        best[k] = max(best.get(k, r), r)
+    want = collections.Counter(row for row in rows if row[0] is None or best[row[0]] == row[1])
+    assert multiset(consolidate.best_source(df, "k", ["r"])) == want
+    keys = spark.createDataFrame([(f"k{i}",) for i in range(0, 900, 30)], "k string")
+    stay, compared = map(multiset, consolidate.part_by_keys(df, keys, "k"))
+    assert stay + compared == collections.Counter(rows)
+    wanted = {f"k{i}" for i in range(0, 900, 30)}
+    assert not wanted & {k for k, _, _ in stay} and {k for k, _, _ in compared} == wanted
