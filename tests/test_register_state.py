@@ -140,3 +140,16 @@ def test_best_source_compares_only_keys_of_several_sources(spark):
     assert stay + compared == collections.Counter(rows)
     wanted = {f"k{i}" for i in range(0, 900, 30)}
     assert not wanted & {k for k, _, _ in stay} and {k for k, _, _ in compared} == wanted
+
+
+def test_spellings_are_sent_to_the_rows_unless_too_many(spark, monkeypatch):
+    df = spark.createDataFrame([("A", "x", 1), ("a", "X", 2), ("A", None, 3), (None, "X", 4), ("b", "y ", 5), ("b", "y", 6),
+                                ("b", "y", 7)], "p string, q string, n int")
+    spellings = harmonise.category_spellings(df, ["p", "q"]).cache()
+    want = {("A", "X", 1), ("A", "X", 2), ("A", None, 3), (None, "X", 4), ("b", "y", 5), ("b", "y", 6), ("b", "y", 7)}
+    for most in (0, 1):
+        monkeypatch.setattr(harmonise, "MOST_SPELLINGS_SENT", most)
+        assert set(multiset(harmonise.harmonise(df, spellings, ["p", "q"]))) == want
+    monkeypatch.undo()
+    monkeypatch.setattr(harmonise, "materialize", None)  # no copy of the rows is stored
+    assert set(multiset(harmonise.harmonise(df, spellings, ["p", "q"]))) == want
